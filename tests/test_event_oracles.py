@@ -85,3 +85,26 @@ def test_matches_reference_sql(spark, name, dataset):
     events = read_events(spark, table_path(base, "user_behavior"))
     fn, sql = CASES[name]
     assert_same_rows(fn(events), duck(base), sql, ordered=name in ORDERED)
+
+
+from basketlens.operators import baskets, profiles, quality, sessions, sketches  # noqa: E402
+
+MORE_CASES = {
+    "validate_behavior_events": (quality.validate_behavior_events, quality.VALIDATE_BEHAVIOR_EVENTS_SQL),
+    "duplicate_behavior_events": (quality.duplicate_behavior_events, quality.DUPLICATE_BEHAVIOR_EVENTS_SQL),
+    "item_activity_summary": (profiles.item_activity_summary, profiles.ITEM_ACTIVITY_SUMMARY_SQL),
+    "user_activity_summary": (profiles.user_activity_summary, profiles.USER_ACTIVITY_SUMMARY_SQL),
+    "top_items_per_category": (profiles.top_items_per_category, profiles.TOP_ITEMS_PER_CATEGORY_SQL),
+    "user_sessions": (sessions.user_sessions, sessions.USER_SESSIONS_SQL),
+    "frequent_item_pairs": (baskets.frequent_item_pairs, baskets.FREQUENT_ITEM_PAIRS_SQL),
+    "co_purchase_rules": (baskets.co_purchase_rules, baskets.CO_PURCHASE_RULES_SQL),
+}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_match_reference_sql(spark, name, dataset):
+    base = data_dir(dataset)
+    events = read_events(spark, table_path(base, "user_behavior"))
+    fn, sql = MORE_CASES[name]
+    assert_same_rows(fn(events), duck(base), sql)
