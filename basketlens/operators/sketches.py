@@ -41,7 +41,7 @@ def approx_item_buyers(events: DataFrame, action: str = "buy", rsd: float = DIST
     )
 
 
-APPROX_ITEM_BUYERS_SQL = """
+EXACT_ITEM_BUYERS_SQL = """
 SELECT item_id, CAST(count(DISTINCT user_id) AS DOUBLE) AS approx_buyers
 FROM user_behavior
 WHERE action = 'buy' AND user_id IS NOT NULL AND item_id IS NOT NULL

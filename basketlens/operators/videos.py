@@ -158,3 +158,9 @@ ACCESS_LOG_INGEST_SQL = f"""
 WITH p AS ({PARSED_LOG_SQL})
 SELECT log_date, log_time, url, traffic, ip, video_id FROM p WHERE well_formed
 """
+
+VIDEO_VISITS_SQL = f"""
+WITH p AS ({PARSED_LOG_SQL})
+SELECT video_id, count(*) AS visit_count, CAST(sum(traffic) AS BIGINT) AS total_traffic
+FROM p WHERE video_id IS NOT NULL GROUP BY video_id
+"""
