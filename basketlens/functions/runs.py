@@ -3,9 +3,10 @@
 Jobs that must return every input row (repeats kept) first collapse identical
 rows into one row with a count, which keeps shuffles small and makes a large
 group of copies cost one partial row per task. Expanding such a row back is
-cheap when the count is small; a very large count is cut into fixed-size
-chunks that are spread over the cluster before they expand, so no single task
-generates a third of the output.
+done in two steps: the count is cut into chunks of at most ``CHUNK_ROWS``
+(so no step ever builds a huge array), the chunk rows are hash-partitioned on
+their key and first value (so the chunks of one large group land on many
+tasks), and each chunk is then expanded where it lands.
 """
 
 from __future__ import annotations
@@ -13,37 +14,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows per chunk when a single counted row is expanded by many tasks.
-CHUNK_ROWS = 1 << 20
+# Largest number of rows generated from one chunk row.
+CHUNK_ROWS = 1 << 16
 
 
 def expand_runs(df: DataFrame, first: Column, length: Column, out: str) -> DataFrame:
     """One output row per value ``first .. first + length - 1`` of each input row, named ``out``.
 
-    ``first`` and ``length`` are BIGINT expressions; ``length`` must be >= 0.
+    ``first`` and ``length`` are BIGINT expressions; rows with ``length <= 0``
+    produce nothing. The other columns are copied to every generated row.
     """
-    staged = df.withColumn("_run_first", first.cast("long")).withColumn(
-        "_run_len", length.cast("long")
+    keys = list(df.columns)
+    staged = (
+        df.withColumn("_run_first", first.cast("long"))
+        .withColumn("_run_len", length.cast("long"))
+        .where(F.col("_run_len") > 0)
     )
-    small = staged.where(F.col("_run_len") <= F.lit(CHUNK_ROWS))
-    large = (
-        staged.where(F.col("_run_len") > F.lit(CHUNK_ROWS))
-        .withColumn(
-            "_run_chunk",
-            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_run_len") - 1) / CHUNK_ROWS))),
-        )
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_run_len") - 1) / CHUNK_ROWS)))
+    chunks = (
+        staged.withColumn("_run_chunk", chunk)
         .withColumn("_run_first", F.col("_run_first") + F.col("_run_chunk") * F.lit(CHUNK_ROWS))
         .withColumn(
             "_run_len",
             F.least(F.lit(CHUNK_ROWS).cast("long"), F.col("_run_len") - F.col("_run_chunk") * F.lit(CHUNK_ROWS)),
         )
         .drop("_run_chunk")
-        .repartition(F.col("_run_first"))
+        .repartition(*[F.col(k) for k in keys], F.col("_run_first"))
     )
-    both = small.unionByName(large)
     values = F.sequence(F.col("_run_first"), F.col("_run_first") + F.col("_run_len") - 1)
-    return (
-        both.where(F.col("_run_len") > 0)
-        .withColumn(out, F.explode(values))
-        .drop("_run_first", "_run_len")
-    )
+    return chunks.withColumn(out, F.explode(values)).drop("_run_first", "_run_len")

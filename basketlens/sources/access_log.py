@@ -17,10 +17,9 @@ from basketlens.sources.tables import read_lines
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 _DIGITS = r"^[0-9]+$"
-# Path of an absolute URL: after "scheme://host", up to any '?' or '#'.
-_URL_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*(/[^?#]*)?"
-# A video page: /video/<digits>, optionally with one trailing slash.
-_VIDEO_PATH = r"^/video/([0-9]+)/?$"
+# A video page URL: "scheme://host" then exactly /video/<digits> or /video/<digits>/,
+# optionally followed by a query string or fragment.
+_VIDEO_URL = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*/video/([0-9]+)/?(?:[?#].*)?$"
 
 LOG_COLUMNS = ("log_date", "log_time", "url", "traffic", "ip", "video_id")
 
@@ -42,9 +41,8 @@ def _digits_to_long(s: Column) -> Column:
 
 def video_id_of(url: Column) -> Column:
     """The N of a /video/N (or /video/N/) page URL, else NULL. Case and query string count."""
-    path = F.regexp_extract(url, _URL_PATH, 1)
-    digits = F.regexp_extract(path, _VIDEO_PATH, 1)
-    return F.when(url.isNotNull() & (digits != ""), _digits_to_long(digits))
+    digits = F.regexp_extract(url, _VIDEO_URL, 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def is_valid_time(s: Column) -> Column:

@@ -20,11 +20,30 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
+def spread_if_coarse(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer tasks than the cluster has.
+
+    A table stored as one large row group is read by a single task, and every
+    step before the first shuffle (parsing, sorting, partial aggregation) would
+    run in that task. An exchange on the row position then costs one small shuffle and
+    keeps all cores busy. Large tables split into far more tasks than cores,
+    so for them nothing is added to the plan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hash on the row's position in its file: an even spread that a retried
+        # task reproduces exactly, without the sort a round-robin exchange adds.
+        return df.repartition(cores, F.monotonically_increasing_id())
+    return df
+
+
+def read_events(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """The behaviour-event table stored as Parquet at ``path``, typed to the five columns."""
-    return as_events(spark.read.parquet(path))
+    events = as_events(spark.read.parquet(path))
+    return spread_if_coarse(events) if spread else events
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """A table of raw text lines (column ``line``) stored as Parquet at ``path``."""
-    return spark.read.parquet(path).select(F.col("line").cast("string"))
+    lines = spark.read.parquet(path).select(F.col("line").cast("string"))
+    return spread_if_coarse(lines) if spread else lines
