@@ -1,9 +1,11 @@
 """Approximate analyses: distinct counts, heavy hitters and quantiles.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) with a
-  relative standard error of 1%, under the 2% the estimates are promised, so a
-  5% deviation is a five-sigma event. The sketch has a fixed size per group and
-  merges map-side, so a hot group costs one sketch per task.
+* Distinct counts use Spark's built-in Apache DataSketches HLL sketches
+  (``hll_sketch_agg``) with 2^14 buckets, a relative standard error of about
+  0.8%, well under the 2% the estimates are promised. Small groups stay in the
+  sketch's exact coupon-list mode, so a group of a few users is counted
+  exactly. Sketches have a bounded size and merge map-side, so a hot group
+  costs one sketch per task.
 * Heavy hitters use Misra-Gries summaries. Each task keeps at most
   ``ceil(1 / error)`` counters over its own rows (vectorised with pandas over
   Arrow batches), the summaries are summed per item across tasks, and each
@@ -24,11 +26,16 @@ from pyspark.sql import types as T
 
 from basketlens.functions.timecols import local_date
 
-# Relative standard error used for HyperLogLog++ sketches.
-DISTINCT_RSD = 0.01
+# log2 of the number of HLL buckets: relative standard error about 1.04 / sqrt(2^14).
+HLL_LG_K = 14
 
 
-def approx_item_buyers(events: DataFrame, action: str = "buy", rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-NULL values of ``col`` in a group, as DOUBLE."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_item_buyers(events: DataFrame, action: str = "buy", lg_k: int = HLL_LG_K) -> DataFrame:
     """Per bought item (exact set): estimated distinct non-NULL buyers."""
     return (
         events.where(
@@ -37,7 +44,7 @@ def approx_item_buyers(events: DataFrame, action: str = "buy", rsd: float = DIST
             & F.col("item_id").isNotNull()
         )
         .groupBy("item_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_buyers"))
+        .agg(approx_distinct("user_id", lg_k).alias("approx_buyers"))
     )
 
 
@@ -49,23 +56,23 @@ GROUP BY item_id
 """
 
 
-def approx_daily_active_users(events: DataFrame, tz: str = "UTC", rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, tz: str = "UTC", lg_k: int = HLL_LG_K) -> DataFrame:
     """Per non-NULL active date (exact set): estimated distinct non-NULL users."""
     d = local_date(F.col("timestamp"), tz)
     return (
         events.select("user_id", d.alias("active_date"))
         .where(F.col("active_date").isNotNull())
         .groupBy("active_date")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_active_users"))
+        .agg(approx_distinct("user_id", lg_k).alias("approx_active_users"))
     )
 
 
-def approx_video_unique_visitors(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_video_unique_visitors(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per video (exact set): estimated distinct non-NULL client addresses."""
     return (
         log.where(F.col("video_id").isNotNull())
         .groupBy("video_id")
-        .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("approx_visitors"))
+        .agg(approx_distinct("ip", lg_k).alias("approx_visitors"))
     )
 
 
