@@ -24,7 +24,7 @@ def expand_runs(df: DataFrame, first: Column, length: Column, out: str) -> DataF
     ``first`` and ``length`` are BIGINT expressions; rows with ``length <= 0``
     produce nothing. The other columns are copied to every generated row.
     """
-    keys = list(df.columns)
+    keys = [c for c in df.columns if c not in ("_run_first", "_run_len")]
     staged = (
         df.withColumn("_run_first", first.cast("long"))
         .withColumn("_run_len", length.cast("long"))
@@ -39,7 +39,7 @@ def expand_runs(df: DataFrame, first: Column, length: Column, out: str) -> DataF
             F.least(F.lit(CHUNK_ROWS).cast("long"), F.col("_run_len") - F.col("_run_chunk") * F.lit(CHUNK_ROWS)),
         )
         .drop("_run_chunk")
-        .repartition(*[F.col(k) for k in keys], F.col("_run_first"))
+        .repartition(F.xxhash64(*[F.col(k) for k in keys], F.col("_run_first")))
     )
     values = F.sequence(F.col("_run_first"), F.col("_run_first") + F.col("_run_len") - 1)
     return chunks.withColumn(out, F.explode(values)).drop("_run_first", "_run_len")

@@ -25,15 +25,13 @@ def spread_if_coarse(df: DataFrame) -> DataFrame:
 
     A table stored as one large row group is read by a single task, and every
     step before the first shuffle (parsing, sorting, partial aggregation) would
-    run in that task. An exchange on the row position then costs one small shuffle and
+    run in that task. A round-robin exchange then costs one small shuffle and
     keeps all cores busy. Large tables split into far more tasks than cores,
     so for them nothing is added to the plan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hash on the row's position in its file: an even spread that a retried
-        # task reproduces exactly, without the sort a round-robin exchange adds.
-        return df.repartition(cores, F.monotonically_increasing_id())
+        return df.repartition(cores)
     return df
 
 
