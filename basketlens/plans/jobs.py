@@ -170,3 +170,20 @@ def access_log_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -
     videos.well_formed_log_rows(parsed).write.mode("overwrite").parquet(table_path)
     videos.malformed_log_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(table_path).select(*LOG_COLUMNS)
+
+
+def _report_count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})"
+
+
+BEHAVIOR_REPORT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    [
+        _report_count_sql("sql_basic_action_count", activity.ACTION_COUNTS_SQL),
+        _report_count_sql("sql_basic_category_click", activity.CATEGORY_CLICKS_SQL),
+        _report_count_sql("sql_basic_hourly_behavior", activity.HOURLY_ACTIVITY_SQL),
+        _report_count_sql("sql_advanced_top3_user", purchases.TOP_BUYERS_SQL),
+        _report_count_sql("sql_advanced_funnel", funnel.FUNNEL_CONVERSION_SQL),
+        _report_count_sql("sql_advanced_repurchase", purchases.ITEM_REPURCHASE_SQL),
+        _report_count_sql("sql_advanced_retention", retention.DAY2_RETENTION_SQL),
+    ]
+)

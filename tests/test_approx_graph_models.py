@@ -134,3 +134,11 @@ def test_recommendations_and_segments_shape(events):
     users = events.where(F.col("user_id").isNotNull()).select("user_id").distinct().count()
     assert segs.count() == users
     assert {r.segment for r in segs.select("segment").distinct().collect()} == {0, 1, 2, 3}
+
+
+def test_dense_ids_are_stable_and_gapless(spark):
+    values = spark.range(5000).selectExpr("CAST(id % 1700 AS STRING) AS v").repartition(7)
+    ids = models.dense_ids(values, "v", "n")
+    got = sorted(r.n for r in ids.collect())
+    assert got == list(range(1700))
+    assert dict(ids.collect()) == dict(ids.collect())
