@@ -278,3 +278,25 @@ FROM user_behavior
 GROUP BY category
 ORDER BY click_count DESC, category ASC NULLS LAST
 """
+
+
+def hourly_purchase_conversion(
+    events: DataFrame, tz: str = "UTC", from_action: str = "click", to_action: str = "buy"
+) -> DataFrame:
+    """Per hour of day in ``tz`` (NULL hour included): click events, buy events and their
+    percentage, showing when in the day browsing turns into buying."""
+    return _conversion_by(
+        events, local_hour(F.col("timestamp"), tz), "hour", from_action, to_action
+    ).orderBy(F.asc_nulls_first("hour"))
+
+
+HOURLY_PURCHASE_CONVERSION_SQL = f"""
+SELECT {utc_hour_sql()} AS hour,
+       count(*) FILTER (WHERE action = 'click') AS click_count,
+       count(*) FILTER (WHERE action = 'buy') AS buy_count,
+       {pct_sql("count(*) FILTER (WHERE action = 'buy')", "count(*) FILTER (WHERE action = 'click')")}
+         AS purchase_conversion_rate
+FROM user_behavior
+GROUP BY 1
+ORDER BY 1 ASC NULLS FIRST
+"""

@@ -30,6 +30,19 @@ def popular_videos(log: DataFrame, n: int = 10) -> DataFrame:
     return video_visits(log).orderBy(F.desc("visit_count"), F.asc("video_id")).limit(n)
 
 
+def top_traffic_videos(log: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` videos that served the most bytes (known traffic only), with their requests.
+
+    Videos whose every request has unknown traffic are left out; ties by smaller video_id.
+    """
+    return (
+        video_visits(log)
+        .where(F.col("total_traffic").isNotNull())
+        .orderBy(F.desc("total_traffic"), F.asc("video_id"))
+        .limit(n)
+    )
+
+
 def daily_top_videos(log: DataFrame, n: int = 3) -> DataFrame:
     """For each log date, the ``n`` most requested videos with their rank from 1."""
     per_day = (
@@ -164,3 +177,11 @@ WITH p AS ({PARSED_LOG_SQL})
 SELECT video_id, count(*) AS visit_count, CAST(sum(traffic) AS BIGINT) AS total_traffic
 FROM p WHERE video_id IS NOT NULL GROUP BY video_id
 """
+
+TOP_TRAFFIC_VIDEOS_SQL = f"""
+WITH p AS ({PARSED_LOG_SQL})
+SELECT video_id, count(*) AS visit_count, CAST(sum(traffic) AS BIGINT) AS total_traffic
+FROM p WHERE video_id IS NOT NULL
+GROUP BY video_id HAVING sum(traffic) IS NOT NULL
+ORDER BY total_traffic DESC, video_id ASC LIMIT 10
+"""

@@ -106,6 +106,10 @@ def run_category_purchase_conversion(spark, sf_dir):
     return activity.category_purchase_conversion(events_of(spark, sf_dir))
 
 
+def run_hourly_purchase_conversion(spark, sf_dir):
+    return activity.hourly_purchase_conversion(events_of(spark, sf_dir))
+
+
 def run_top_buyers(spark, sf_dir):
     return purchases.top_buyers(events_of(spark, sf_dir))
 
@@ -288,6 +292,10 @@ def run_popular_videos(spark, sf_dir):
     return videos.popular_videos(parsed_log_of(spark, sf_dir))
 
 
+def run_top_traffic_videos(spark, sf_dir):
+    return videos.top_traffic_videos(parsed_log_of(spark, sf_dir))
+
+
 def run_daily_top_videos(spark, sf_dir):
     return videos.daily_top_videos(parsed_log_of(spark, sf_dir))
 

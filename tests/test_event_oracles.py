@@ -34,6 +34,10 @@ CASES = {
         activity.category_purchase_conversion,
         activity.CATEGORY_PURCHASE_CONVERSION_SQL,
     ),
+    "hourly_purchase_conversion": (
+        activity.hourly_purchase_conversion,
+        activity.HOURLY_PURCHASE_CONVERSION_SQL,
+    ),
     "top_buyers": (purchases.top_buyers, purchases.TOP_BUYERS_SQL),
     "item_user_buy_counts": (purchases.item_user_buy_counts, purchases.ITEM_USER_BUY_COUNTS_SQL),
     "item_repurchase": (purchases.item_repurchase, purchases.ITEM_REPURCHASE_SQL),
