@@ -24,9 +24,10 @@ def spread_if_coarse(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when its files give fewer tasks than the cluster has.
 
     A table stored as one large row group is read by a single task, and every
-    step before the first shuffle (parsing, sorting, partial aggregation) would
-    run in that task. A round-robin exchange then costs one small shuffle and
-    keeps all cores busy. Large tables split into far more tasks than cores,
+    step before the first shuffle (parsing, sorting, partial aggregation) runs
+    in that task. A round-robin exchange then costs one shuffle of the raw rows
+    and keeps all cores busy, which pays off only when the work before the
+    first shuffle is heavy. Large tables split into far more tasks than cores,
     so for them nothing is added to the plan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -35,13 +36,19 @@ def spread_if_coarse(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_events(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """The behaviour-event table stored as Parquet at ``path``, typed to the five columns."""
+def read_events(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """The behaviour-event table stored as Parquet at ``path``, typed to the five columns.
+
+    ``spread=True`` applies ``spread_if_coarse``, for tables stored in a few large row groups.
+    """
     events = as_events(spark.read.parquet(path))
     return spread_if_coarse(events) if spread else events
 
 
-def read_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """A table of raw text lines (column ``line``) stored as Parquet at ``path``."""
+def read_lines(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """A table of raw text lines (column ``line``) stored as Parquet at ``path``.
+
+    ``spread=True`` applies ``spread_if_coarse``, for tables stored in a few large row groups.
+    """
     lines = spark.read.parquet(path).select(F.col("line").cast("string"))
     return spread_if_coarse(lines) if spread else lines
