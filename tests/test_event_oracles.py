@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketlens.operators import activity, funnel, purchases, retention
+from basketlens.operators import activity, baskets, funnel, profiles, purchases, quality, retention, sessions
 from basketlens.sources.tables import read_events, table_path
 from conftest import assert_same_rows, data_dir, duck
 
@@ -91,8 +91,6 @@ def test_matches_reference_sql(spark, name, dataset):
     assert_same_rows(fn(events), duck(base), sql, ordered=name in ORDERED)
 
 
-from basketlens.operators import baskets, profiles, quality, sessions, sketches  # noqa: E402
-
 MORE_CASES = {
     "validate_behavior_events": (quality.validate_behavior_events, quality.VALIDATE_BEHAVIOR_EVENTS_SQL),
     "duplicate_behavior_events": (quality.duplicate_behavior_events, quality.DUPLICATE_BEHAVIOR_EVENTS_SQL),
