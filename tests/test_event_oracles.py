@@ -110,3 +110,16 @@ def test_more_match_reference_sql(spark, name, dataset):
     events = read_events(spark, table_path(base, "user_behavior"))
     fn, sql = MORE_CASES[name]
     assert_same_rows(fn(events), duck(base), sql)
+
+
+def test_composite_queries_match_reference_sql(spark, scratch_dir):
+    from basketlens.plans import jobs, summary, views
+
+    base = data_dir("odd")
+    events = read_events(spark, table_path(base, "user_behavior"))
+    con = duck(base)
+    assert_same_rows(summary.summary_table(events), con, summary.SUMMARY_TABLE_SQL)
+    assert_same_rows(views.register_behavior_views(events), con, views.BEHAVIOR_VIEWS_ROW_COUNTS_SQL)
+    assert_same_rows(
+        jobs.behavior_report_run(events, scratch_dir, single_file=False), con, jobs.BEHAVIOR_REPORT_ROW_COUNTS_SQL
+    )
