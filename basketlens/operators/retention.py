@@ -1,10 +1,11 @@
 """Daily activity, next-day retention, cohorts and new versus returning users.
 
-Every analysis here starts from each user's set of active dates. The sets are
-built with one shuffle keyed by user, with ``collect_set`` combined map-side,
-so a crawler account with millions of rows contributes at most one date per
-day of activity to each partial set. A user's set is bounded by the number of
-distinct calendar days in the data, not by how many events the user has.
+Every analysis here starts from each user's set of active dates. Events are
+first reduced to distinct (user, date) pairs, combined map-side, so a crawler
+account with millions of rows contributes at most one row per day of activity
+to the shuffle; the pairs are then collected per user. A user's set is bounded
+by the number of distinct calendar days in the data, not by how many events
+the user has.
 Previous dates, cohort offsets and first dates are then read from the sorted
 set, with no window over raw events and no self-join.
 """
@@ -20,11 +21,17 @@ from basketlens.functions.timecols import local_date
 
 
 def user_active_dates(events: DataFrame, tz: str = "UTC") -> DataFrame:
-    """One row per user_id value (NULL included): ``dates`` ascending, and ``has_null_date``."""
+    """One row per user_id value (NULL included): ``dates`` ascending, and ``has_null_date``.
+
+    The (user, date) pairs are made distinct first with a hash aggregate, which
+    combines map-side; collecting each user's dates then runs over distinct
+    pairs only, at most one per user and day.
+    """
     d = local_date(F.col("timestamp"), tz)
-    return events.groupBy("user_id").agg(
-        F.array_sort(F.collect_set(d)).alias("dates"),
-        F.max(d.isNull()).alias("has_null_date"),
+    pairs = events.select("user_id", d.alias("d")).distinct()
+    return pairs.groupBy("user_id").agg(
+        F.array_sort(F.collect_list("d")).alias("dates"),
+        F.max(F.col("d").isNull()).alias("has_null_date"),
     )
 
 
