@@ -3,8 +3,8 @@
 Profiles use one distinct aggregate each (distinct users per item, distinct
 items per user), which Spark plans as two partial-aggregation stages keyed by
 (group, value) and then by group, so a hot item or crawler account never
-holds its raw rows in one task. Active days are a ``collect_set`` of dates,
-bounded by the number of calendar days, rather than a second distinct
+holds its raw rows in one task. Active days are counted from distinct
+(user, date) pairs and joined on user, rather than a second distinct
 aggregate, which would make Spark duplicate every row with ``Expand``.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.schema import STEPS
 from basketlens.functions.sqltext import utc_date_sql
-from basketlens.functions.timecols import local_date
+from basketlens.operators.retention import active_day_counts
 
 
 def _action_counts(steps=STEPS):
@@ -49,14 +49,27 @@ FROM user_behavior WHERE item_id IS NOT NULL GROUP BY item_id
 
 
 def user_activity_summary(events: DataFrame, tz: str = "UTC", steps=STEPS) -> DataFrame:
-    """Per non-NULL user: action counts, distinct items, active days in ``tz``, first/last time."""
-    return events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+    """Per non-NULL user: action counts, distinct items, active days in ``tz``, first/last time.
+
+    Active days come from distinct (user, date) pairs, joined on user; both sides
+    are aggregates keyed by user, so the join adds no exchange of raw rows.
+    """
+    users = events.where(F.col("user_id").isNotNull())
+    base = users.groupBy("user_id").agg(
         *_action_counts(steps),
         F.count_distinct("item_id").alias("item_count"),
-        F.size(F.collect_set(local_date(F.col("timestamp"), tz))).cast("long").alias("active_days"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
+    return base.join(active_day_counts(users, tz), "user_id", "left").select(
+        "user_id",
+        *[f"{s}_count" for s in steps],
+        "other_count",
+        "item_count",
+        F.coalesce(F.col("active_days"), F.lit(0).cast("long")).alias("active_days"),
+        "first_ts",
+        "last_ts",
+    )
 
 
 USER_ACTIVITY_SUMMARY_SQL = f"""

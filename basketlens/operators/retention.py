@@ -35,6 +35,19 @@ def user_active_dates(events: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def active_day_counts(events: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per non-NULL user with a dated event: ``active_days``, the number of distinct dates."""
+    d = local_date(F.col("timestamp"), tz)
+    return (
+        events.where(F.col("user_id").isNotNull())
+        .select("user_id", d.alias("d"))
+        .where(F.col("d").isNotNull())
+        .distinct()
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("active_days"))
+    )
+
+
 def _dated_rows(user_dates: DataFrame) -> DataFrame:
     """(user_id, active_date, prev_active_date, is_first) for every non-NULL active date."""
     return user_dates.select(
