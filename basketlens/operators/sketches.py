@@ -82,6 +82,14 @@ def _misra_gries(key: str, capacity: int):
     def summarise(batches):
         import pandas as pd
 
+        def prune(counters):
+            # Subtract the (capacity+1)-th largest count from every counter and drop
+            # those that reach zero. Each prune removes at least (capacity+1) * cut
+            # counted rows, so the total subtracted from any item stays below
+            # rows / (capacity+1), however often (or rarely) this runs.
+            cut = counters.nlargest(capacity + 1).iloc[-1]
+            return counters[counters > cut] - cut
+
         counters = pd.Series(dtype="int64")
         total = 0
         for pdf in batches:
@@ -89,11 +97,10 @@ def _misra_gries(key: str, capacity: int):
             if len(pdf) == 0:
                 continue
             counters = counters.add(pdf[key].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count from all counters and drop
-                # those that reach zero; each subtraction removes capacity+1 distinct rows.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
+            if len(counters) > 2 * capacity:
+                counters = prune(counters)
+        if len(counters) > capacity:
+            counters = prune(counters)
         out = pd.DataFrame({"item": counters.index.astype(str), "n": counters.values.astype("int64")})
         # The task's row count travels with the summary as a row whose item is NULL.
         total_row = pd.DataFrame({"item": [None], "n": [total]})
