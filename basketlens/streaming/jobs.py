@@ -6,7 +6,8 @@ access-log lines). Each job takes the source folder and a working folder; the
 working folder holds the stream's checkpoint (progress and state) and its
 sinks. By default a job runs with ``trigger(availableNow=True)``: it processes
 every file present, in bounded micro-batches, and stops, which suits scheduled
-incremental runs; pass ``processing_time`` to keep it running.
+incremental runs; pass ``processing_time`` (such as ``"1 minute"``) to keep it
+running, and find it in ``spark.streams.active`` to stop it.
 
 No job uses a watermark, on purpose: rows may arrive days late and none may be
 dropped for lateness. State therefore holds every group seen, which is bounded
@@ -56,9 +57,18 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
 
 
 def _start(writer, work_dir: str, name: str, processing_time: str | None):
+    """Start the stream with its checkpoint under ``work_dir``.
+
+    Without ``processing_time`` the stream processes every file present and
+    stops. With it, the stream keeps running on that trigger interval; this
+    returns once the files present have been processed, so the sink exists
+    and the returned result can be read (and read again as it grows).
+    """
     writer = writer.option("checkpointLocation", posixpath.join(work_dir, "checkpoints", name))
     if processing_time:
-        return writer.trigger(processingTime=processing_time).start()
+        query = writer.trigger(processingTime=processing_time).start()
+        query.processAllAvailable()
+        return query
     query = writer.trigger(availableNow=True).start()
     run_available(query)
     return query

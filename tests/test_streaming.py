@@ -15,6 +15,7 @@ from basketlens.sources.tables import read_events, read_lines, table_path
 from basketlens.operators import videos
 from basketlens.plans.jobs import is_loadable
 from basketlens.streaming import jobs
+from basketlens.streaming.sinks import latest_rows
 from conftest import data_dir
 
 SF = data_dir("sf0.01")
@@ -91,3 +92,20 @@ def test_ingest_across_restart(spark, scratch_dir):
     assert bag(got) == bag(want)
     quarantined = spark.read.parquet(os.path.join(scratch_dir, "work", "quarantine")).count()
     assert got.count() + quarantined == lines.where(F.col("line") != "").count()
+
+
+def test_running_stream_picks_up_new_files(spark, events, scratch_dir):
+    source, work = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "work")
+    n = events.count()
+    stage(events, source, 0, n // 2, 1)
+    result = jobs.streaming_action_counts(spark, source, work, processing_time="1 second")
+    try:
+        assert sum(r.total_count for r in result.collect()) == n // 2
+        stage(events, source, n // 2, n - n // 2, 1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+        assert bag(latest_rows(spark.read.parquet(os.path.join(work, "action_counts")), ["action"])) == bag(
+            activity.action_counts(events))
+    finally:
+        for query in spark.streams.active:
+            query.stop()
