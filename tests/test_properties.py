@@ -30,7 +30,7 @@ TABLES = st.lists(ROW, max_size=30).flatmap(
     lambda rows: st.lists(st.sampled_from(rows), max_size=60).map(lambda extra: rows + extra)
     if rows else st.just(rows)
 )
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 @pytest.fixture(autouse=True)
