@@ -6,12 +6,11 @@
   sketch's exact coupon-list mode, so a group of a few users is counted
   exactly. Sketches have a bounded size and merge map-side, so a hot group
   costs one sketch per task.
-* Heavy hitters use Misra-Gries summaries. Each task keeps at most
-  ``ceil(1 / error)`` counters over its own rows (vectorised with pandas over
-  Arrow batches), the summaries are summed per item across tasks, and each
-  summed counter underestimates the true count by at most ``error * N``.
-  The shuffle carries at most ``1 / error`` rows per task, however large the
-  catalogue, instead of one partial count per distinct item per task.
+* Heavy hitters use Spark's built-in frequent-items sketch (``approx_top_k``,
+  Apache DataSketches), merged map-side like any aggregate. Tracking
+  ``ceil(7 / error)`` items bounds every estimate's error by ``error / 2 * N``;
+  keeping estimates of at least ``(support - error / 2) * N`` then returns
+  every item with ``support * N`` clicks and none below ``(support - error) * N``.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries, merged
   map-side) over the exact per-user counts.
 """
@@ -22,7 +21,6 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketlens.functions.timecols import local_date
 
@@ -76,37 +74,8 @@ def approx_video_unique_visitors(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
     )
 
 
-def _misra_gries(key: str, capacity: int):
-    """mapInPandas function: one Misra-Gries summary per task, plus the task's row count."""
-
-    def summarise(batches):
-        import pandas as pd
-
-        def prune(counters):
-            # Subtract the (capacity+1)-th largest count from every counter and drop
-            # those that reach zero. Each prune removes at least (capacity+1) * cut
-            # counted rows, so the total subtracted from any item stays below
-            # rows / (capacity+1), however often (or rarely) this runs.
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            return counters[counters > cut] - cut
-
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            if len(pdf) == 0:
-                continue
-            counters = counters.add(pdf[key].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > 2 * capacity:
-                counters = prune(counters)
-        if len(counters) > capacity:
-            counters = prune(counters)
-        out = pd.DataFrame({"item": counters.index.astype(str), "n": counters.values.astype("int64")})
-        # The task's row count travels with the summary as a row whose item is NULL.
-        total_row = pd.DataFrame({"item": [None], "n": [total]})
-        yield pd.concat([out, total_row], ignore_index=True)
-
-    return summarise
+# Largest number of items the frequent-items sketch may track.
+MAX_TRACKED_ITEMS = 1_000_000
 
 
 def approx_top_clicked_items(
@@ -117,27 +86,26 @@ def approx_top_clicked_items(
     N counts rows whose action is exactly ``action`` and whose item is not
     NULL. Every item with at least ``support * N`` clicks is returned, none with
     fewer than ``(support - error) * N``, and each estimate is within
-    ``error * N`` below the true count.
+    ``error * N`` of the true count. N and the sketch come from one aggregate.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    capacity = math.ceil(1.0 / error)
-    clicks = events.where((F.col("action") == F.lit(action)) & F.col("item_id").isNotNull()).select(
-        F.col("item_id").alias("item")
-    )
-    schema = T.StructType(
-        [T.StructField("item", T.StringType()), T.StructField("n", T.LongType())]
+    tracked = math.ceil(7.0 / error)
+    if tracked > MAX_TRACKED_ITEMS:
+        raise ValueError(f"error must be at least {7.0 / MAX_TRACKED_ITEMS:g}")
+    # At most this many items can have an estimate above the cut below.
+    k = min(math.floor(1.0 / (support - error)) + 1, tracked)
+    clicks = events.where((F.col("action") == F.lit(action)) & F.col("item_id").isNotNull())
+    summary = clicks.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(item_id, {k}, {tracked})").alias("top"),
     )
-    merged = (
-        clicks.mapInPandas(_misra_gries("item", capacity), schema)
-        .groupBy("item")
-        .agg(F.sum("n").alias("est"))
+    cut = F.lit(support - error / 2.0) * F.col("n")
+    return (
+        summary.select("n", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= cut)
+        .select(F.col("t.item").alias("item_id"), F.col("t.count").cast("double").alias("est_click_count"))
     )
-    # The total shares the summaries' shuffle with the main query (exchange reuse).
-    total = merged.where(F.col("item").isNull()).agg(F.max("est")).scalar()
-    return merged.where(
-        F.col("item").isNotNull() & (F.col("est") >= F.lit(support - error) * total)
-    ).select(F.col("item").alias("item_id"), F.col("est").cast("double").alias("est_click_count"))
 
 
 def user_activity_quantiles(

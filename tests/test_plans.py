@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from basketlens.operators import activity, funnel, profiles, purchases, retention, sessions, videos
+from basketlens.operators import activity, funnel, profiles, purchases, retention, sessions, sketches, videos
 from basketlens.sources.access_log import parse_access_log
 from basketlens.sources.tables import read_events, read_lines, table_path
 from conftest import data_dir
@@ -59,7 +59,8 @@ def test_top_n_per_group_is_limited_before_the_shuffle(spark, events):
 
 def test_no_python_on_rows(events):
     for df in (funnel.behavior_path(events), funnel.funnel_flags(events), sessions.user_sessions(events),
-               retention.cohort_retention(events), activity.hourly_activity(events, "Asia/Shanghai")):
+               retention.cohort_retention(events), activity.hourly_activity(events, "Asia/Shanghai"),
+               sketches.approx_top_clicked_items(events), sketches.approx_item_buyers(events)):
         p = plan(df)
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "MapInPandas" not in p
 
