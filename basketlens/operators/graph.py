@@ -1,10 +1,9 @@
 """Connected components of the co-purchase graph.
 
 Items are linked when one user bought both. Rather than materialising that
-item-item graph (every pair inside every basket), components are found on the
-bipartite user-item graph, which has one edge per distinct purchase: two items
-are in one component there exactly when they are in one component of the
-item graph.
+item-item graph (every pair inside every basket), each user's items are
+linked to the user's smallest item, one edge per purchase; this graph has the
+same components.
 
 The algorithm is the alternating Large-Star / Small-Star contraction of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
@@ -14,8 +13,8 @@ adaptive skew-join splitting rather than by one task. Every round's edges are
 checkpointed to the session's checkpoint folder, which cuts the lineage and
 lets a lost executor recompute one round instead of the whole history.
 
-Node ids are strings; items are prefixed so they sort before every user, which
-makes each component's minimum node its smallest item.
+Node ids are the item ids, so each component's minimum node is its smallest
+item.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.baskets import baskets
 
-_ITEM, _USER = "0", "1"
 MAX_ROUNDS = 200
 
 
@@ -53,11 +51,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge joins a leaf to a centre: each larger end has one edge,
-    and no smaller end is itself the larger end of an edge."""
-    inner = edges.select(F.col("large").alias("small")).distinct()
-    if not edges.join(inner, "small", "left_semi").isEmpty():
-        return False
-    return edges.groupBy("large").count().where(F.col("count") > 1).isEmpty()
+    and no smaller end is itself the larger end of an edge. One job checks both."""
+    per_node = edges.select(F.col("large").alias("node"), F.lit(1).alias("as_large"), F.lit(0).alias("as_small")).unionByName(
+        edges.select(F.col("small").alias("node"), F.lit(0).alias("as_large"), F.lit(1).alias("as_small"))
+    )
+    violations = (
+        per_node.groupBy("node")
+        .agg(F.sum("as_large").alias("as_large"), F.sum("as_small").alias("as_small"))
+        .where((F.col("as_large") > 1) | ((F.col("as_large") > 0) & (F.col("as_small") > 0)))
+    )
+    return violations.isEmpty()
 
 
 def component_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -74,18 +77,22 @@ def component_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
 
 
 def co_purchase_components(events: DataFrame, action: str = "buy") -> DataFrame:
-    """Each bought item with component_id, the smallest item_id in its co-purchase component."""
+    """Each bought item with component_id, the smallest item_id in its co-purchase component.
+
+    Each user's items are first linked to that user's smallest item: one edge
+    per purchase, no pairs within a basket, and the same components as the
+    co-purchase graph. The contraction then runs on items alone.
+    """
     basket = baskets(events, action)
-    edges = basket.select(
-        F.concat(F.lit(_USER), F.col("user_id")).alias("large"),
-        F.concat(F.lit(_ITEM), F.col("item_id")).alias("small"),
+    roots = basket.groupBy("user_id").agg(F.min("item_id").alias("root"))
+    edges = (
+        basket.join(roots, "user_id")
+        .where(F.col("item_id") != F.col("root"))
+        .select(F.col("item_id").alias("large"), F.col("root").alias("small"))
+        .distinct()
     )
     stars = component_edges(edges)
-    items = basket.select(F.concat(F.lit(_ITEM), F.col("item_id")).alias("node")).distinct()
-    return (
-        items.join(stars, items["node"] == stars["large"], "left")
-        .select(
-            F.expr("substring(node, 2)").alias("item_id"),
-            F.expr("substring(coalesce(small, node), 2)").alias("component_id"),
-        )
+    items = basket.select(F.col("item_id").alias("node")).distinct()
+    return items.join(stars, items["node"] == stars["large"], "left").select(
+        F.col("node").alias("item_id"), F.coalesce(F.col("small"), F.col("node")).alias("component_id")
     )
