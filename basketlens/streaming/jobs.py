@@ -110,11 +110,14 @@ def streaming_category_clicks(spark, source_dir, work_dir, action="click", proce
 def streaming_hourly_event_windows(spark, source_dir, work_dir, processing_time=None) -> DataFrame:
     """Events per UTC hour window (epoch seconds of its start) and action, late rows included."""
     ts = F.col("timestamp")
+    # Tumbling one-hour event-time windows; they align to the epoch, so to UTC hours.
+    hour = F.window(F.timestamp_seconds(ts), f"{SECONDS_PER_HOUR} seconds")
     agg = (
         event_stream(spark, source_dir)
         .where(usable(ts))
-        .groupBy((ts - F.pmod(ts, F.lit(SECONDS_PER_HOUR))).alias("window_start"), "action")
+        .groupBy(hour.alias("w"), "action")
         .agg(F.count(F.lit(1)).alias("event_count"))
+        .select(F.unix_seconds(F.col("w.start")).alias("window_start"), "action", "event_count")
     )
     sink = _updating_aggregate(agg, work_dir, "hourly_windows", processing_time)
     return latest_rows(spark.read.parquet(sink), ["window_start", "action"])
