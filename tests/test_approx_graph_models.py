@@ -142,3 +142,15 @@ def test_dense_ids_are_stable_and_gapless(spark):
     got = sorted(r.n for r in ids.collect())
     assert got == list(range(1700))
     assert dict(ids.collect()) == dict(ids.collect())
+
+
+def test_recommendations_beat_chance_on_held_out_pairs(events):
+    ratings = models.implicit_ratings(events)
+    train, held_out = ratings.randomSplit([0.8, 0.2], seed=5)
+    seen = train.select("user_id").distinct()
+    held_out = held_out.join(seen, "user_id").join(train.select("item_id").distinct(), "item_id")
+    recs = models.recommend_from_ratings(train, n=10)
+    hit_rate = models.recommendation_hit_rate(recs, held_out).collect()[0].hit_rate
+    items = train.select("item_id").distinct().count()
+    # Ten random items per user would find a held-out pair with probability about 10 / items.
+    assert hit_rate > 5 * 10 / items
