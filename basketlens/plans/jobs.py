@@ -9,6 +9,7 @@ one input file), which makes every job safe to rerun after a stop part-way.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,16 +67,23 @@ def behavior_report_run(
 
     ``single_file`` puts each report in one part file (the main runner); with
     ``False`` a report may have several parts, each with the header line. The
-    input is read once per report with only the columns that report needs.
+    input is read once per report with only the columns that report needs, and
+    the seven writes run as concurrent jobs; any failure is raised.
     """
     spark = events.sparkSession
     if show_conversion:
         activity.purchase_conversion(events).show()
-    written = {}
-    for name, df in behavior_reports(events, tz).items():
-        path = posixpath.join(out_dir, name)
-        write_report(df, path, header=True, single_file=single_file)
-        written[name] = (path, df.schema)
+    reports = behavior_reports(events, tz)
+    written = {name: (posixpath.join(out_dir, name), df.schema) for name, df in reports.items()}
+    # The seven writes are independent Spark jobs; submitting them together lets the
+    # scheduler overlap one report's single-task final stage with the others' work.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        futures = [
+            pool.submit(write_report, df, written[name][0], True, single_file)
+            for name, df in reports.items()
+        ]
+        for future in futures:
+            future.result()
     return _manifest(spark, written)
 
 
