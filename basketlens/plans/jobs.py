@@ -96,19 +96,19 @@ def video_report_run(log: DataFrame, out_dir: str, n: int = 10) -> DataFrame:
     return read_report(spark, path, report.schema)
 
 
-def split_behavior_events(events: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid events to ``clean_path`` and the others, with their reason, to ``quarantine_path``.
+def split_behavior_events(events: DataFrame, out_dir: str) -> DataFrame:
+    """Write every event once under ``out_dir``, split into ``status=clean`` (valid rows) and
+    ``status=quarantine`` (rows with their reject reason), in one pass over the input.
 
-    Returns every row read back from both tables with its ``reject_reason``.
+    Each partition folder is a table of its own. Returns every row read back with
+    its ``reject_reason`` (NULL for clean rows).
     """
     spark = events.sparkSession
-    labelled = validate_behavior_events(events)
-    labelled.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode(
-        "overwrite"
-    ).parquet(clean_path)
-    labelled.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    clean = spark.read.parquet(clean_path).withColumn("reject_reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(quarantine_path))
+    status = F.when(F.col("reject_reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    validate_behavior_events(events).withColumn("status", status).write.mode("overwrite").partitionBy(
+        "status"
+    ).parquet(out_dir)
+    return spark.read.parquet(out_dir).select(*EVENT_COLUMNS, "reject_reason")
 
 
 def is_loadable(steps=STEPS):
@@ -155,11 +155,15 @@ def ingest_behavior_file(
     partitions (earlier loads) are untouched. Returns the rows this file added.
     """
     load_id = load_id or posixpath.basename(csv_path.rstrip("/"))
-    parsed = read_behavior_csv_permissive(spark, csv_path).withColumn("load_id", F.lit(load_id))
-    _write_partition(parsed.where(is_loadable()), table_path)
-    _write_partition(
-        parsed.where(~is_loadable()).withColumn("reject_reason", load_reason()), quarantine_path
-    )
+    # One file's rows feed two writes; keep the parsed rows instead of parsing twice.
+    parsed = read_behavior_csv_permissive(spark, csv_path).withColumn("load_id", F.lit(load_id)).persist()
+    try:
+        _write_partition(parsed.where(is_loadable()), table_path)
+        _write_partition(
+            parsed.where(~is_loadable()).withColumn("reject_reason", load_reason()), quarantine_path
+        )
+    finally:
+        parsed.unpersist()
     return as_events(spark.read.parquet(table_path).where(F.col("load_id") == F.lit(load_id)))
 
 
@@ -170,14 +174,24 @@ def event_table(spark: SparkSession, table_path: str) -> DataFrame:
     ).parquet(table_path).select(*EVENT_COLUMNS)
 
 
-def access_log_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Write typed rows of well-formed log lines to ``table_path`` and the other lines,
-    unchanged, to ``quarantine_path``. Returns the typed rows read back."""
+def access_log_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse log lines once and write them under ``out_dir``: well-formed lines as typed rows
+    in ``status=typed``, the others in ``status=quarantine`` with ``line`` unchanged.
+
+    Returns the typed rows read back.
+    """
     spark = lines.sparkSession
     parsed = parse_access_log(lines)
-    videos.well_formed_log_rows(parsed).write.mode("overwrite").parquet(table_path)
-    videos.malformed_log_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(table_path).select(*LOG_COLUMNS)
+    status = F.when(F.col("well_formed"), F.lit("typed")).otherwise(F.lit("quarantine"))
+    parsed.select("line", *LOG_COLUMNS, status.alias("status")).write.mode("overwrite").partitionBy(
+        "status"
+    ).parquet(out_dir)
+    return spark.read.parquet(out_dir).where(F.col("status") == "typed").select(*LOG_COLUMNS)
+
+
+def log_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The malformed lines written by ``access_log_ingest``."""
+    return spark.read.parquet(out_dir).where(F.col("status") == "quarantine").select("line")
 
 
 def _report_count_sql(name: str, sql: str) -> str:

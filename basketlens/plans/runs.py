@@ -195,10 +195,7 @@ def run_user_sessions(spark, sf_dir):
 
 
 def run_validate_behavior_events(spark, sf_dir):
-    out = job_dir(spark, "validated_events")
-    return jobs.split_behavior_events(
-        events_of(spark, sf_dir), posixpath.join(out, "clean"), posixpath.join(out, "quarantine")
-    )
+    return jobs.split_behavior_events(events_of(spark, sf_dir), job_dir(spark, "validated_events"))
 
 
 def run_duplicate_behavior_events(spark, sf_dir):
@@ -317,10 +314,7 @@ def run_malformed_log_lines(spark, sf_dir):
 
 
 def run_access_log_ingest(spark, sf_dir):
-    out = job_dir(spark, "access_log")
-    return jobs.access_log_ingest(
-        log_lines_of(spark, sf_dir), posixpath.join(out, "requests"), posixpath.join(out, "quarantine")
-    )
+    return jobs.access_log_ingest(log_lines_of(spark, sf_dir), job_dir(spark, "access_log"))
 
 
 def run_video_report_run(spark, sf_dir):
