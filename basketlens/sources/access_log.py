@@ -20,6 +20,12 @@ _DIGITS = r"^[0-9]+$"
 # A video page URL: "scheme://host" then exactly /video/<digits> or /video/<digits>/,
 # optionally followed by a query string or fragment.
 _VIDEO_URL = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*/video/([0-9]+)/?(?:[?#].*)?$"
+# The same test on a whole line, with the URL as its third space- or tab-separated token,
+# so a filter on the video id needs one regex per line and no tokenizing.
+_VIDEO_LINE = (
+    r"^[ \t]*[^ \t]+[ \t]+[^ \t]+[ \t]+"
+    r"[A-Za-z][A-Za-z0-9+.\-]*://[^/?# \t]*/video/([0-9]+)/?(?:[?#][^ \t]*)?(?:[ \t]|$)"
+)
 
 LOG_COLUMNS = ("log_date", "log_time", "url", "traffic", "ip", "video_id")
 
@@ -45,6 +51,12 @@ def video_id_of(url: Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def video_id_of_line(line: Column) -> Column:
+    """The video id of a log line's URL token (see ``video_id_of``), read from the whole line."""
+    digits = F.regexp_extract(line, _VIDEO_LINE, 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
+
+
 def is_valid_time(s: Column) -> Column:
     return F.coalesce(s.rlike(_TIME), F.lit(False))
 
@@ -72,7 +84,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         url.alias("url"),
         _digits_to_long(traffic).alias("traffic"),
         _token(t, 5).alias("ip"),
-        video_id_of(url).alias("video_id"),
+        video_id_of_line(F.col("line")).alias("video_id"),
         F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
     )
 
