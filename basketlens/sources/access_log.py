@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from basketlens.sources.tables import read_lines
 
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 _DIGITS = r"^[0-9]+$"
 # A video page URL: "scheme://host" then exactly /video/<digits> or /video/<digits>/,
@@ -51,6 +50,16 @@ def video_id_of(url: Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+# The first token of a line when it has the shape yyyy-MM-dd.
+_DATE_LINE = r"^[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ \t]|$)"
+
+
+def log_date_of_line(line: Column) -> Column:
+    """The line's first token as a DATE when it is a valid yyyy-MM-dd date, else NULL."""
+    text = F.regexp_extract(line, _DATE_LINE, 1)
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def video_id_of_line(line: Column) -> Column:
     """The video id of a log line's URL token (see ``video_id_of``), read from the whole line."""
     digits = F.regexp_extract(line, _VIDEO_LINE, 1)
@@ -69,8 +78,8 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     """
     tokenized = lines.select("line", _tokens(F.col("line")).alias("_t"))
     t = F.col("_t")
-    d, tm, url, traffic = _token(t, 1), _token(t, 2), _token(t, 3), _token(t, 4)
-    log_date = F.when(d.rlike(_DATE), F.try_to_date(d, "yyyy-MM-dd"))
+    tm, url, traffic = _token(t, 2), _token(t, 3), _token(t, 4)
+    log_date = log_date_of_line(F.col("line"))
     well_formed = (
         (F.size(t) == 5)
         & log_date.isNotNull()
