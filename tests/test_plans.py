@@ -69,3 +69,15 @@ def test_sessions_order_slices_not_events(events):
     # The only window sorts per-user slice summaries, which come out of an aggregate.
     p = plan(sessions.user_sessions(events))
     assert p.count("Window ") <= 2 and "HashAggregate" in p
+
+
+def test_coarse_scan_spread_is_opt_in(spark):
+    from basketlens.sources.tables import spread_if_coarse
+
+    plain = read_events(spark, table_path(SF, "user_behavior"))
+    assert "RoundRobinPartitioning" not in plan(plain)
+    cores = spark.sparkContext.defaultParallelism
+    spread = read_events(spark, table_path(SF, "user_behavior"), spread=True)
+    assert spread.rdd.getNumPartitions() >= cores
+    wide = spark.range(0, 100, numPartitions=cores * 2)
+    assert spread_if_coarse(wide) is wide
