@@ -16,6 +16,7 @@ from basketlens.llm.exact import exact_duplicates
 from basketlens.llm.language import identify_languages
 from basketlens.llm.packing import pack_documents
 from basketlens.llm.quality import score_quality
+from basketlens.llm.repeats import remove_repeats
 from basketlens.llm.shards import shard_documents
 from basketlens.llm.simhash import near_duplicates
 from basketlens.llm.urls import judge_urls
@@ -35,6 +36,10 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
+def run_repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return remove_repeats(_table(spark, sf_dir, "documents"))
+
+
 def run_language_identification(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(_table(spark, sf_dir, "documents"))
 
