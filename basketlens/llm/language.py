@@ -59,13 +59,25 @@ class LanguageModel:
     grams: dict[str, int]
     table: np.ndarray
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Scores of a word that is not in the model."""
+    def unseen(self, words: list[str]) -> np.ndarray:
+        """Scores of words that are not in the model, a row each."""
+        scores = np.zeros((len(words), len(self.languages)))
+        left = range(len(words))
         for length in LENGTHS:
-            known = [self.grams[g] for g in grams(word, length) if g in self.grams]
+            known, starts, owners, shorter = [], [], [], []
+            for at in left:
+                rows = [r for r in map(self.grams.get, grams(words[at], length)) if r is not None]
+                if rows:
+                    starts.append(len(known))
+                    owners.append(at)
+                    known += rows
+                else:
+                    shorter.append(at)
             if known:
-                return self.table[known].mean(axis=0)
-        return np.zeros(len(self.languages))
+                sums = np.add.reduceat(self.table[known], starts, axis=0)
+                scores[owners] = sums / np.diff([*starts, len(known)])[:, None]
+            left = shorter
+        return scores
 
 
 class Scorer:
@@ -88,12 +100,12 @@ class Scorer:
     def learn(self, words: set[str]) -> None:
         if self.used + len(words) > len(self.scores):
             self.forget()
-        for word in words:
-            if word not in self.at:
-                self.scores[self.used] = self.model.unseen(word)
-                self.belief[self.used] = shares(self.scores[self.used])
-                self.at[word] = self.used
-                self.used += 1
+        new = [w for w in words if w not in self.at]
+        rows = slice(self.used, self.used + len(new))
+        self.scores[rows] = self.model.unseen(new)
+        self.belief[rows] = shares(self.scores[rows])
+        self.at.update(zip(new, range(rows.start, rows.stop)))
+        self.used = rows.stop
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language, and the mean share of belief that the text's words give it."""
@@ -123,58 +135,71 @@ def shares(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count (lang, size, part): words have size 0, n-grams their length."""
-    counts: dict[str, Counter] = {}
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        for lang, words in counts.items():
-            parts: dict[int, Counter] = {0: words} | {n: Counter() for n in LENGTHS}
-            for word, times in words.items():
-                for n in LENGTHS:
-                    own = parts[n]
-                    for gram in grams(word, n):
-                        own[gram] += times
-            for size, found in parts.items():
-                if found:
-                    keys = list(found)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([lang] * len(keys)),
-                            pa.array([size] * len(keys), pa.int32()),
-                            pa.array([k[:LONGEST_WORD] for k in keys]),
-                            pa.array(list(found.values()), pa.int64()),
-                        ],
-                        names=["lang", "size", "part", "times"],
-                    )
-        counts.clear()
+def _counted(counts: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+    """Batches of (size, lang, part, times) from counters by size and language, which are emptied."""
+    for (size, lang), parts in counts.items():
+        n = len(parts)
+        columns = [pa.array([size] * n, pa.int32()), pa.array([lang] * n), pa.array(list(parts)), pa.array(list(parts.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["size", "lang", "part", "times"])
+    counts.clear()
 
+
+COUNTS = "size int, lang string, part string, times long"
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the words of (lang, text) rows; words have size 0."""
+    counts: dict[tuple, Counter] = {}
     for batch in batches:
-        for lang, text in zip(batch.column(0), batch.column(1)):
-            counts.setdefault(lang.as_py(), Counter()).update(words_of(text.as_py()))
+        for lang, text in zip(*batch.columns):
+            counts.setdefault((0, lang.as_py()), Counter()).update(words_of(text.as_py()))
             if sum(map(len, counts.values())) > FLUSH:
-                yield from flush()
-    yield from flush()
+                yield from _counted(counts)
+    yield from _counted(counts)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the n-grams of (lang, word, times) rows; their size is their length."""
+    counts: dict[tuple, Counter] = {}
+    for batch in batches:
+        for lang, word, times in zip(*(c.to_pylist() for c in batch.columns)):
+            for length in LENGTHS:
+                own = counts.setdefault((length, lang), Counter())
+                for gram in grams(word, length):
+                    own[gram] += times
+        if sum(map(len, counts.values())) > FLUSH:
+            yield from _counted(counts)
+    yield from _counted(counts)
+
+
+def _most_frequent(entries: DataFrame, most: int) -> list:
+    """The entries of the greatest ``total``, at most ``most``; about equally frequent ones stay or go together.
+
+    A histogram of frequencies gives the bound, so only entries that are kept
+    reach Spark's driver.
+    """
+    level = F.floor(F.log2("total") * 16)
+    kept, bound = 0, None
+    for row in sorted(entries.groupBy(level.alias("level")).count().collect(), reverse=True):
+        kept += row["count"]
+        if kept > most:
+            break
+        bound = row["level"]
+    return [] if bound is None else entries.where(level >= bound).orderBy("part").collect()
 
 
 def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Fit a model on all rows with a language and a text; without any, it knows no language."""
     rows = labelled.select(F.col(lang_col).cast("string"), F.col(text_col)).dropna()
-    counts = (
-        rows.mapInArrow(_count, "lang string, size int, part string, times long")
-        .groupBy("size", "part", "lang")
-        .agg(F.sum("times").alias("times"))
-    )
-    entries = stored(
-        counts.groupBy("size", "part")
-        .agg(F.sum("times").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by"))
-        .where("total > 1"),
-        "language-counts",
-    )
+    total = F.sum("times").alias("times")
+    words = stored(rows.mapInArrow(_count_words, COUNTS).groupBy("size", "part", "lang").agg(total), "word-counts")
+    gram_counts = words.select("lang", "part", "times").mapInArrow(_count_grams, COUNTS)
+    gram_counts = stored(gram_counts.groupBy("size", "part", "lang").agg(total), "gram-counts")
     found = []
     for size in (0, *LENGTHS):
-        most = GRAMS if size else VOCABULARY
-        found += entries.where(F.col("size") == size).orderBy(F.desc("total"), "part").limit(most).collect()
+        by_language = F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by")
+        entries = (gram_counts.where(F.col("size") == size) if size else words).groupBy("size", "part")
+        found += _most_frequent(entries.agg(F.sum("times").alias("total"), by_language), GRAMS if size else VOCABULARY)
     languages = sorted({lang for row in found for lang in row["by"]})
     totals: Counter = Counter()
     for row in found:
