@@ -113,7 +113,7 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             first, inside = STATES.index((role, True)), STATES.index((role, False))
             came = BEFORE if before not in ROLES else STATES.index((before, False))
-            previous = "-" if before is None else ""
+            previous = "-"  # turns seldom end in a blank line
             for at, line in enumerate(lines_of(text)):
                 state = inside if at else first
                 seen[state, f"from {came}"] += 1
