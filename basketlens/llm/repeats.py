@@ -27,10 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from basketlens.llm.bwt import repeats
 from basketlens.llm.columns import stored
@@ -47,6 +48,7 @@ SHARD_BYTES = 1 << 20
 
 _PLACE = np.uint64((1 << 24) - 1)
 _ODD = 0x9E3779B97F4A7C15
+_OWN_NAME = 0x2545F4914F6CDD1D
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -87,27 +89,42 @@ def pieces(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         yield starts + block, np.diff([*starts, len(least)]), name
 
 
+def _combined(rows: pa.Array, ids: pa.Array, owner: np.ndarray, start, windows, name, digest) -> pa.RecordBatch:
+    """A batch of pieces, in which all but the earliest of equal pieces are marked ``again``.
+
+    These are known to be repeats and need not meet their equals elsewhere, so they get
+    a name of their own. A passage that is everywhere then sends one piece per batch.
+    """
+    place = rows.to_numpy()
+    sorted_ = pc.sort_indices(pa.table({"id": ids, "row": rows}), [("id", "ascending"), ("row", "ascending")]).to_numpy()
+    rank = np.zeros(len(rows), dtype=np.int64)
+    rank[sorted_[1:]] = np.cumsum(np.diff(place[sorted_]) != 0)  # a document may have several entries
+    order = np.lexsort((start, rank[owner], digest, name))
+    again = np.zeros(len(owner), dtype=bool)
+    again[order[1:]] = (name[order[1:]] == name[order[:-1]]) & (digest[order[1:]] == digest[order[:-1]])
+    name = np.where(again, (place[owner] * _OWN_NAME + start) * _OWN_NAME, name)
+    owner = pa.array(owner)
+    return pa.RecordBatch.from_arrays(
+        [rows.take(owner), ids.take(owner), *map(pa.array, (start, windows.astype(np.int32), name, digest, again))],
+        names=["row", "id", "start", "windows", "name", "digest", "again"],
+    )
+
+
 def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, id, text) rows to the places, names and digests of their pieces."""
     for batch in batches:
         rows, ids, texts = batch.columns
-        for at in range(0, len(rows), 500):
-            owners, found = [], [[], [], [], []]
-            for doc in range(at, min(at + 500, len(rows))):
-                data = (texts[doc].as_py() or "").encode()
-                for starts, windows, names in pieces(data):
-                    ends = (starts + windows + WINDOW - 1).tolist()
-                    digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends)]
-                    owners.append(np.full(len(starts), doc))
-                    for column, values in zip(found, (starts, windows, names.view(np.int64), np.array(digests, np.uint64).view(np.int64))):
-                        column.append(values)
-            if owners:
-                owner = pa.array(np.concatenate(owners))
-                start, windows, name, digest = (np.concatenate(c) for c in found)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.take(owner), ids.take(owner), pa.array(start, pa.int64()), pa.array(windows.astype(np.int32)), pa.array(name), pa.array(digest)],
-                    names=["row", "id", "start", "windows", "name", "digest"],
-                )
+        found: list[list[np.ndarray]] = [[], [], [], [], []]
+        for doc, text in enumerate(texts):
+            data = (text.as_py() or "").encode()
+            for starts, windows, names in pieces(data):
+                ends = (starts + windows + WINDOW - 1).tolist()
+                digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends)], np.uint64)
+                owner = np.full(len(starts), doc)
+                for column, values in zip(found, (owner, starts, windows, names.view(np.int64), digests.view(np.int64))):
+                    column.append(values)
+        if found[0]:
+            yield _combined(rows, ids, *map(np.concatenate, found))
 
 
 def _merged_group(group: pa.Table) -> pa.Table:
@@ -177,28 +194,29 @@ def _fetched(own: DataFrame, wanted: DataFrame) -> DataFrame:
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of fetched pieces, named by its own 128-bit hash."""
     for batch in batches:
-        row, id_, start, _, piece = batch.columns
-        for at, data in enumerate(piece):
-            data, n = data.as_py(), len(data.as_py()) - WINDOW + 1
-            hashes = np.array([divmod(xxhash.xxh3_128_intdigest(data[i : i + WINDOW]), 1 << 64) for i in range(n)], np.uint64)
-            same = pa.array(np.full(n, at))
-            yield pa.RecordBatch.from_arrays(
-                [row.take(same), id_.take(same), pa.array(start[at].as_py() + np.arange(n)), pa.array(np.ones(n, np.int32)), *(pa.array(h.copy().view(np.int64)) for h in hashes.T)],
-                names=["row", "id", "start", "windows", "name", "digest"],
-            )
+        rows, ids, starts, _, pieces_ = batch.columns
+        for at in range(0, len(rows), 1000):
+            data = pieces_[at : at + 1000].to_pylist()
+            windows = np.array([len(d) - WINDOW + 1 for d in data])
+            owner = np.repeat(np.arange(len(data)), windows)
+            within = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+            hashes = [xxhash.xxh3_128_digest(data[o][i : i + WINDOW]) for o, i in zip(owner.tolist(), within.tolist())]
+            name, digest = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
+            start = starts[at : at + 1000].to_numpy()[owner] + within
+            yield _combined(rows[at : at + 1000], ids[at : at + 1000], owner, start, np.ones(len(owner)), name, digest)
 
 
 def repeated_windows(own: DataFrame, most_pieces: int = MOST_PIECES) -> DataFrame:
     """Runs of windows that start earlier elsewhere, for (row, id, text): row, start, windows."""
     kind = StructType(
         [StructField("row", LongType()), own.schema["id"], StructField("start", LongType()), StructField("windows", IntegerType())]
-        + [StructField("name", LongType()), StructField("digest", LongType())]
+        + [StructField("name", LongType()), StructField("digest", LongType()), StructField("again", BooleanType())]
     )
     named = _first_copies(own.select("row", "id", "text").mapInArrow(_named, kind))
-    named = stored(named.where("copy > 1 OR texts > 1").drop("digest"), "repeated-pieces")
+    named = stored(named.where("again OR copy > 1 OR texts > 1").drop("digest"), "repeated-pieces")
     run = ["row", "start", "windows"]
-    copies = named.where("copy > 1").select(run)
-    different = named.where("copy = 1")
+    copies = named.where("again OR copy > 1").select(run)
+    different = named.where("copy = 1 AND NOT again")
     some = different.where(F.col("texts") <= most_pieces)
     groups = max(1, some.count() // GROUP_PIECES)
     merged = (
@@ -212,7 +230,7 @@ def repeated_windows(own: DataFrame, most_pieces: int = MOST_PIECES) -> DataFram
     many = different.where(F.col("texts") > most_pieces)
     if not many.isEmpty():
         single = _first_copies(_fetched(own, many).mapInArrow(_single_windows, kind))
-        found = found.unionByName(single.where("copy > 1").select(run))
+        found = found.unionByName(single.where("again OR copy > 1").select(run))
     return found
 
 
