@@ -130,13 +130,11 @@ def load_reason(steps=STEPS):
     )
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(path)
-    )
+def file_id(spark: SparkSession, path: str) -> str:
+    """Names a file, or a folder of part files, by paths, sizes and times of change; contents aren't read."""
+    part = F.concat_ws("|", "path", "length", F.col("modificationTime").cast("double"))
+    files = spark.read.format("binaryFile").load(path).select(part.alias("part"))
+    return files.agg(F.sha2(F.array_join(F.array_sort(F.collect_list("part")), "\n"), 256)).first()[0][:32]
 
 
 def ingest_behavior_file(
@@ -149,22 +147,22 @@ def ingest_behavior_file(
     """Append one behaviour CSV file to the event table, quarantining rejected rows.
 
     The event table and the quarantine are Parquet folders partitioned by
-    ``load_id`` (default: the file's name). Loading writes only that file's
-    partition, replacing it, so loading the same file again adds nothing and a
-    rerun after a stop leaves the same tables as one clean run; other
-    partitions (earlier loads) are untouched. Returns the rows this file added.
+    ``load_id`` (default: ``file_id``, so files of one name in different folders, or
+    a file with new content, are loads of their own). Loading writes only that
+    load's folder, replacing it, so loading the same file again adds nothing and a
+    rerun after a stop leaves the same tables as one clean run; earlier loads are
+    untouched. Returns the rows this file added.
     """
-    load_id = load_id or posixpath.basename(csv_path.rstrip("/"))
+    load = f"load_id={load_id or file_id(spark, csv_path)}"
     # One file's rows feed two writes; keep the parsed rows instead of parsing twice.
-    parsed = read_behavior_csv_permissive(spark, csv_path).withColumn("load_id", F.lit(load_id)).persist()
+    parsed = read_behavior_csv_permissive(spark, csv_path).persist()
     try:
-        _write_partition(parsed.where(is_loadable()), table_path)
-        _write_partition(
-            parsed.where(~is_loadable()).withColumn("reject_reason", load_reason()), quarantine_path
-        )
+        parsed.where(is_loadable()).write.mode("overwrite").parquet(posixpath.join(table_path, load))
+        rejected = parsed.where(~is_loadable()).withColumn("reject_reason", load_reason())
+        rejected.write.mode("overwrite").parquet(posixpath.join(quarantine_path, load))
     finally:
         parsed.unpersist()
-    return as_events(spark.read.parquet(table_path).where(F.col("load_id") == F.lit(load_id)))
+    return as_events(spark.read.schema(EVENT_SCHEMA).parquet(posixpath.join(table_path, load)))
 
 
 def event_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -192,20 +190,3 @@ def access_log_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
 def log_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The malformed lines written by ``access_log_ingest``."""
     return spark.read.parquet(out_dir).where(F.col("status") == "quarantine").select("line")
-
-
-def _report_count_sql(name: str, sql: str) -> str:
-    return f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})"
-
-
-BEHAVIOR_REPORT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
-    [
-        _report_count_sql("sql_basic_action_count", activity.ACTION_COUNTS_SQL),
-        _report_count_sql("sql_basic_category_click", activity.CATEGORY_CLICKS_SQL),
-        _report_count_sql("sql_basic_hourly_behavior", activity.HOURLY_ACTIVITY_SQL),
-        _report_count_sql("sql_advanced_top3_user", purchases.TOP_BUYERS_SQL),
-        _report_count_sql("sql_advanced_funnel", funnel.FUNNEL_CONVERSION_SQL),
-        _report_count_sql("sql_advanced_repurchase", purchases.ITEM_REPURCHASE_SQL),
-        _report_count_sql("sql_advanced_retention", retention.DAY2_RETENTION_SQL),
-    ]
-)

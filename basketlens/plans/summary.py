@@ -55,35 +55,3 @@ def summary_table(events: DataFrame, tz: str = "UTC") -> DataFrame:
                  ["current_active_user", "retained_user", "day2_retention_rate"], retention_order),
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-def _figures_sql(source: str, section: str, key: str, metrics, order: str) -> str:
-    position = f"CAST(row_number() OVER (ORDER BY {order}) AS INTEGER)" if order else "1"
-    parts = [
-        f"SELECT '{section}' AS section, {position} AS position, CAST({key} AS VARCHAR) AS key, "
-        f"'{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM ({source})"
-        for m in metrics
-    ]
-    return "\nUNION ALL\n".join(parts)
-
-
-SUMMARY_TABLE_SQL = "\nUNION ALL\n".join(
-    [
-        _figures_sql(activity.PURCHASE_CONVERSION_SQL, "purchase_conversion", "NULL",
-                     ["purchase_conversion_rate"], ""),
-        _figures_sql(activity.CATEGORY_CLICKS_SQL, "category_clicks", "category", ["click_count"],
-                     "click_count DESC, category ASC NULLS LAST"),
-        _figures_sql(activity.HOURLY_ACTIVITY_SQL, "hourly_activity", "hour", ["total_behavior_count"],
-                     "hour ASC NULLS FIRST"),
-        _figures_sql(purchases.TOP_BUYERS_SQL, "top_buyers", "user_id", ["buy_count"],
-                     "buy_count DESC, user_id ASC NULLS LAST"),
-        _figures_sql(funnel.FUNNEL_CONVERSION_SQL, "funnel_conversion", "NULL",
-                     ["click_to_collect", "collect_to_cart", "cart_to_buy", "overall_conversion"], ""),
-        _figures_sql(purchases.TOP_REPURCHASE_ITEMS_SQL, "top_repurchase_items", "item_id",
-                     ["total_buy_user", "repurchase_user", "repurchase_rate"],
-                     "repurchase_rate DESC NULLS LAST, item_id ASC NULLS LAST"),
-        _figures_sql(retention.RECENT_RETENTION_SQL, "recent_retention", "strftime(active_date, '%Y-%m-%d')",
-                     ["current_active_user", "retained_user", "day2_retention_rate"],
-                     "active_date DESC NULLS LAST"),
-    ]
-)

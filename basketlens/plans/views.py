@@ -54,27 +54,3 @@ def register_behavior_views(events: DataFrame, prefix: str = "", tz: str = "UTC"
             )
         )
     return reduce(DataFrame.unionByName, counts)
-
-
-def _count_sql(name: str, sql: str) -> str:
-    return f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({sql})"
-
-
-BEHAVIOR_VIEWS_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
-    [
-        _count_sql("user_behavior_view", "SELECT * FROM user_behavior"),
-        _count_sql("action_count_view", activity.ACTION_COUNTS_SQL),
-        _count_sql("category_click_view", activity.CATEGORY_CLICKS_SQL),
-        _count_sql("hourly_behavior_view", activity.HOURLY_ACTIVITY_SQL),
-        _count_sql("top3_buy_user_view", purchases.TOP_BUYERS_SQL),
-        _count_sql("user_item_behavior_path", funnel.BEHAVIOR_PATH_SQL),
-        _count_sql("valid_funnel_behavior", funnel.FUNNEL_FLAGS_SQL),
-        _count_sql("funnel_user_count_view", funnel.FUNNEL_USER_COUNTS_SQL),
-        _count_sql("funnel_conversion_view", funnel.FUNNEL_CONVERSION_SQL),
-        _count_sql("item_user_buy_count_view", purchases.ITEM_USER_BUY_COUNTS_SQL),
-        _count_sql("item_repurchase_view", purchases.ITEM_REPURCHASE_SQL),
-        _count_sql("user_daily_active_view", retention.DAILY_ACTIVE_USERS_SQL),
-        _count_sql("user_prev_active_view", retention.PREVIOUS_ACTIVE_DATE_SQL),
-        _count_sql("user_retention_view", retention.DAY2_RETENTION_SQL),
-    ]
-)

@@ -57,7 +57,8 @@ _DATE_LINE = r"^[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ \t]|$)"
 def log_date_of_line(line: Column) -> Column:
     """The line's first token as a DATE when it is a valid yyyy-MM-dd date, else NULL."""
     text = F.regexp_extract(line, _DATE_LINE, 1)
-    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+    # Year 0 is no calendar year, and Python has no such date.
+    return F.when((text != "") & ~text.startswith("0000"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def video_id_of_line(line: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from basketlens.functions.schema import EVENT_SCHEMA
 from basketlens.operators import activity, baskets, funnel, profiles, purchases, quality, retention, sessions
 from basketlens.sources.tables import read_events, table_path
 from conftest import assert_same_rows, data_dir, duck
@@ -40,16 +41,11 @@ CASES = {
     ),
     "top_buyers": (purchases.top_buyers, purchases.TOP_BUYERS_SQL),
     "item_user_buy_counts": (purchases.item_user_buy_counts, purchases.ITEM_USER_BUY_COUNTS_SQL),
-    "item_repurchase": (purchases.item_repurchase, purchases.ITEM_REPURCHASE_SQL),
-    "top_repurchase_items": (purchases.top_repurchase_items, purchases.TOP_REPURCHASE_ITEMS_SQL),
     "repurchase_by_category": (
         purchases.repurchase_by_category,
         purchases.REPURCHASE_BY_CATEGORY_SQL,
     ),
     "behavior_path": (funnel.behavior_path, funnel.BEHAVIOR_PATH_SQL),
-    "funnel_flags": (funnel.funnel_flags, funnel.FUNNEL_FLAGS_SQL),
-    "funnel_user_counts": (funnel.funnel_user_counts, funnel.FUNNEL_USER_COUNTS_SQL),
-    "funnel_conversion": (funnel.funnel_conversion, funnel.FUNNEL_CONVERSION_SQL),
     "category_funnel_conversion": (
         funnel.category_funnel_conversion,
         funnel.CATEGORY_FUNNEL_CONVERSION_SQL,
@@ -112,14 +108,30 @@ def test_more_match_reference_sql(spark, name, dataset):
     assert_same_rows(fn(events), duck(base), sql)
 
 
-def test_composite_queries_match_reference_sql(spark, scratch_dir):
+def test_composite_queries_agree_with_their_parts(spark, scratch_dir):
     from basketlens.plans import jobs, summary, views
 
-    base = data_dir("odd")
-    events = read_events(spark, table_path(base, "user_behavior"))
-    con = duck(base)
-    assert_same_rows(summary.summary_table(events), con, summary.SUMMARY_TABLE_SQL)
-    assert_same_rows(views.register_behavior_views(events), con, views.BEHAVIOR_VIEWS_ROW_COUNTS_SQL)
-    assert_same_rows(
-        jobs.behavior_report_run(events, scratch_dir, single_file=False), con, jobs.BEHAVIOR_REPORT_ROW_COUNTS_SQL
-    )
+    events = read_events(spark, table_path(data_dir("odd"), "user_behavior"))
+    reports = {name: df.count() for name, df in jobs.behavior_reports(events).items()}
+    assert {tuple(r) for r in jobs.behavior_report_run(events, scratch_dir, single_file=False).collect()} == set(reports.items())
+    found = {r.view_name: r.row_count for r in views.register_behavior_views(events).collect()}
+    assert found == {name: spark.table(name).count() for name in found} and len(found) == 14
+    figures = {(r.section, r.metric, r.position): r.value for r in summary.summary_table(events).collect()}
+    for section, rows in {
+        "funnel_conversion": funnel.funnel_conversion(events).collect(),
+        "top_buyers": purchases.top_buyers(events, 3).collect(),
+        "top_repurchase_items": purchases.top_repurchase_items(events, 10).collect(),
+    }.items():
+        for position, row in enumerate(rows, 1):
+            for metric, value in row.asDict().items():
+                if metric not in ("user_id", "item_id"):
+                    assert figures[section, metric, position] == value
+
+
+def test_peak_hours_with_a_tie_and_no_hour(spark):
+    # Three events at 01:00, two at 02:00, two without a usable time, one at 03:00.
+    times = [3600, 3601, 3700, 7200, 7201, None, None, 10_800]
+    events = spark.createDataFrame([("u", "i", "click", t, "c") for t in times], EVENT_SCHEMA)
+    found = [tuple(r) for r in activity.peak_hours(events, min_count=2).collect()]
+    assert [n for _, n in found] == [3, 2, 2]
+    assert found[2][0] is None and found[0][0] < found[1][0]

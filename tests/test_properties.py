@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 
 from basketlens.functions import runs
 from basketlens.functions.schema import EVENT_SCHEMA, STEPS
-from basketlens.operators import baskets, funnel, sessions
+from basketlens.operators import baskets, funnel, purchases, sessions
 
 ROW = st.tuples(
     st.sampled_from(["u1", "u2", "u3", None]),
@@ -77,6 +77,31 @@ def test_funnel_flags_match_brute_force(spark, rows):
     assert Counter(tuple(r) for r in funnel.funnel_flags(df).collect()) == want
 
 
+@SETTINGS
+@given(TABLES)
+def test_funnel_users_and_rates_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, EVENT_SCHEMA)
+    users = [{u for u, _, a, _, pos in brute_paths(rows) if a == step and pos == k and u} for k, step in enumerate(STEPS, 1)]
+    counts = [len(u) for u in users]
+    assert list(funnel.funnel_user_counts(df).collect()[0]) == counts
+    for rate, n, d in zip(funnel.funnel_conversion(df).collect()[0], [*counts[1:], counts[3]], [*counts[:3], counts[0]]):
+        assert (rate is None) == (d == 0) and (rate is None or abs(rate - 100 * n / d) <= 0.00501)
+
+
+@SETTINGS
+@given(TABLES)
+def test_repurchase_matches_brute_force(spark, rows):
+    buys = defaultdict(Counter)
+    for user, item, action, _, _ in rows:
+        if action == "buy":
+            buys[item][user] += 1
+    want = {i: (sum(u is not None for u in c), sum(n > 1 for u, n in c.items() if u is not None)) for i, c in buys.items()}
+    found = purchases.item_repurchase(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    assert {r.item_id: (r.total_buy_user, r.repurchase_user) for r in found} == want
+    rates = [r.repurchase_rate for r in found if r.repurchase_rate is not None]
+    assert rates == sorted(rates, reverse=True)
+
+
 def brute_ordered_funnel(rows):
     reached = defaultdict(int)
     pairs = defaultdict(list)

@@ -34,7 +34,7 @@ def stage(df, folder, first, count, parts):
 
 @pytest.fixture(scope="module")
 def events(spark):
-    return read_events(spark, table_path(SF, "user_behavior"), spread=False).cache()
+    return read_events(spark, table_path(SF, "user_behavior")).cache()
 
 
 def run_in_two_waves(spark, table, job, tmp, **kwargs):
@@ -80,13 +80,13 @@ def test_daily_users_and_windows(spark, events, scratch_dir):
 
 
 def test_video_visits(spark, scratch_dir):
-    lines = read_lines(spark, table_path(SF, "access_log"), spread=False)
+    lines = read_lines(spark, table_path(SF, "access_log"))
     got = run_in_two_waves(spark, lines, jobs.streaming_video_visits, scratch_dir)
     assert bag(got) == bag(videos.video_visits(parse_access_log(lines)))
 
 
 def test_ingest_across_restart(spark, scratch_dir):
-    lines = read_lines(spark, table_path(SF, "behavior_drop"), spread=False)
+    lines = read_lines(spark, table_path(SF, "behavior_drop"))
     got = run_in_two_waves(spark, lines, jobs.streaming_behavior_ingest, scratch_dir)
     want = parse_behavior_lines(lines).where(is_loadable())
     assert bag(got) == bag(want)
