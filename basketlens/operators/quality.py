@@ -52,3 +52,64 @@ DUPLICATE_BEHAVIOR_EVENTS_SQL = """
 SELECT user_id, item_id, action, "timestamp", category, count(*) AS copies
 FROM user_behavior GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def repaired_events(events: DataFrame) -> DataFrame:
+    """Every event with ``repaired_*`` columns: what could be set right without guessing.
+
+    Tracking suffixes after ``?`` leave the item id, actions lose case and outer
+    blanks, and timestamps in milliseconds become seconds.
+    """
+    ts = F.col("timestamp")
+    in_seconds = F.floor(ts / 1000)
+    return events.select(
+        *EVENT_COLUMNS,
+        F.substring_index("item_id", "?", 1).alias("repaired_item_id"),
+        F.lower(F.trim("action")).alias("repaired_action"),
+        F.when(~usable(ts) & usable(in_seconds), in_seconds).otherwise(ts).alias("repaired_timestamp"),
+    )
+
+
+def item_categories(repaired: DataFrame) -> DataFrame:
+    """The most frequent category of each repaired item id; the smaller text wins a tie."""
+    counts = (
+        repaired.select(F.col("repaired_item_id").alias("item_id"), F.trim("category").alias("category"))
+        .where((F.col("category") != "") & F.col("item_id").isNotNull())
+        .groupBy("item_id", "category")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counts.groupBy("item_id").agg(F.min(F.struct(-F.col("n"), "category")).alias("c")).select("item_id", "c.category")
+
+
+def clean_events(repaired: DataFrame, steps=STEPS) -> DataFrame:
+    """The valid ones of ``repaired_events``, each once, with one category per item."""
+    valid = (
+        repaired.select(
+            "user_id",
+            F.col("repaired_item_id").alias("item_id"),
+            F.col("repaired_action").alias("action"),
+            F.col("repaired_timestamp").alias("timestamp"),
+        )
+        .where(reject_reason(steps).isNull())
+        .distinct()
+    )
+    return valid.join(item_categories(repaired), "item_id", "left").select(*EVENT_COLUMNS)
+
+
+CLEAN_EVENTS_SQL = """
+WITH r AS (
+  SELECT user_id, split_part(item_id, '?', 1) AS item_id, lower(trim(action)) AS action,
+         CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799 THEN "timestamp"
+              WHEN floor("timestamp" / 1000) BETWEEN -62135596800 AND 253402300799
+              THEN CAST(floor("timestamp" / 1000) AS BIGINT) ELSE "timestamp" END AS ts,
+         nullif(trim(category), '') AS category
+  FROM user_behavior
+), c AS (
+  SELECT item_id, category, row_number() OVER (PARTITION BY item_id ORDER BY count(*) DESC, category) AS place
+  FROM r WHERE category IS NOT NULL GROUP BY item_id, category
+)
+SELECT DISTINCT r.user_id, r.item_id, r.action, r.ts AS "timestamp", c.category
+FROM r LEFT JOIN c ON c.item_id = r.item_id AND c.place = 1
+WHERE r.user_id <> '' AND r.item_id <> '' AND r.action IN ('click', 'collect', 'cart', 'buy')
+  AND r.ts BETWEEN -62135596800 AND 253402300799
+"""

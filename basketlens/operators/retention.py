@@ -1,18 +1,15 @@
 """Daily activity, next-day retention, cohorts and new versus returning users.
 
-Every analysis here starts from each user's set of active dates. Events are
-first reduced to distinct (user, date) pairs, combined map-side, so a crawler
-account with millions of rows contributes at most one row per day of activity
-to the shuffle; the pairs are then collected per user. A user's set is bounded
-by the number of distinct calendar days in the data, not by how many events
-the user has.
-Previous dates, cohort offsets and first dates are then read from the sorted
-set, with no window over raw events and no self-join.
+Events are first reduced to distinct (user, date) pairs, combined map-side, so a
+crawler account with millions of rows contributes at most one row per day of
+activity to the shuffle. Windows over a user's pairs then give previous and first
+dates. They are bounded by the calendar days in the data, not by how many events
+the user has, and nothing is joined with itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.rates import pct
@@ -20,21 +17,6 @@ from basketlens.functions.sqltext import pct_sql, utc_date_sql
 from basketlens.functions.timecols import local_date
 
 
-def user_active_dates(events: DataFrame, tz: str = "UTC") -> DataFrame:
-    """One row per user_id value (NULL included): ``dates`` ascending, and ``has_null_date``.
-
-    The (user, date) pairs are made distinct first with a hash aggregate, which
-    combines map-side; collecting each user's dates then runs over distinct
-    pairs only, at most one per user and day.
-    """
-    d = local_date(F.col("timestamp"), tz)
-    pairs = events.select("user_id", d.alias("d")).distinct()
-    return pairs.groupBy("user_id").agg(
-        F.array_sort(F.collect_list("d")).alias("dates"),
-        F.max(F.col("d").isNull()).alias("has_null_date"),
-    )
-
-
 def active_day_counts(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per non-NULL user with a dated event: ``active_days``, the number of distinct dates."""
     d = local_date(F.col("timestamp"), tz)
@@ -48,21 +30,15 @@ def active_day_counts(events: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
-def _dated_rows(user_dates: DataFrame) -> DataFrame:
-    """(user_id, active_date, prev_active_date, is_first) for every non-NULL active date."""
-    return user_dates.select(
-        "user_id", F.posexplode("dates").alias("i", "active_date"), "dates"
-    ).select(
-        "user_id",
-        "active_date",
-        F.when(F.col("i") > 0, F.element_at("dates", F.col("i"))).alias("prev_active_date"),
-        (F.col("i") == 0).alias("is_first"),
-    )
+def _previous(date: str, *keys: str) -> Column:
+    """The latest earlier ``date`` within ``keys``; a NULL date comes first and precedes nothing."""
+    return F.lag(date).over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first(date)))
 
 
-def _undated_users(user_dates: DataFrame) -> DataFrame:
-    """Users (NULL included) with at least one row whose date is NULL."""
-    return user_dates.where(F.col("has_null_date")).select("user_id")
+def _retained(date: str, previous: str) -> Column:
+    """Rows of a non-NULL user who was also there the day before."""
+    next_day = F.coalesce(F.date_diff(date, previous) == 1, F.lit(False))
+    return F.count_if(F.col("user_id").isNotNull() & next_day)
 
 
 def daily_active_users(events: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -82,14 +58,7 @@ def previous_active_date(events: DataFrame, tz: str = "UTC") -> DataFrame:
     NULL for the user's first date and for a NULL date; NULL users count as one
     user. Days without activity are not filled in.
     """
-    user_dates = user_active_dates(events, tz)
-    dated = _dated_rows(user_dates).select("user_id", "active_date", "prev_active_date")
-    undated = _undated_users(user_dates).select(
-        "user_id",
-        F.lit(None).cast("date").alias("active_date"),
-        F.lit(None).cast("date").alias("prev_active_date"),
-    )
-    return dated.unionByName(undated)
+    return daily_active_users(events, tz).withColumn("prev_active_date", _previous("active_date", "user_id"))
 
 
 PREVIOUS_ACTIVE_DATE_SQL = f"""
@@ -108,22 +77,12 @@ def day2_retention(events: DataFrame, tz: str = "UTC") -> DataFrame:
     The denominator is the users active on that date. The NULL date and the
     first date retain nobody. NULL users are not counted.
     """
-    user_dates = user_active_dates(events, tz)
-    dated = _dated_rows(user_dates).select(
-        "user_id",
-        "active_date",
-        (F.date_diff("active_date", "prev_active_date") == 1).alias("retained"),
-    )
-    undated = _undated_users(user_dates).select(
-        "user_id", F.lit(None).cast("date").alias("active_date"), F.lit(False).alias("retained")
-    )
-    has_user = F.col("user_id").isNotNull()
     return (
-        dated.unionByName(undated)
+        previous_active_date(events, tz)
         .groupBy("active_date")
         .agg(
             F.count("user_id").alias("current_active_user"),
-            F.count_if(has_user & F.coalesce(F.col("retained"), F.lit(False))).alias("retained_user"),
+            _retained("active_date", "prev_active_date").alias("retained_user"),
         )
         .withColumn("day2_retention_rate", pct(F.col("retained_user"), F.col("current_active_user")))
         .orderBy(F.asc_nulls_first("active_date"))
@@ -163,10 +122,11 @@ def cohort_retention(events: DataFrame, tz: str = "UTC") -> DataFrame:
     tiny (cohorts times offsets), so the cohort size is read from offset 0 with
     a window over that table alone.
     """
+    first = F.min("active_date").over(Window.partitionBy("user_id"))
     dated = (
-        user_active_dates(events, tz)
-        .where(F.col("user_id").isNotNull() & (F.size("dates") > 0))
-        .select(F.col("dates")[0].alias("cohort_date"), F.explode("dates").alias("active_date"))
+        daily_active_users(events, tz)
+        .where(F.col("user_id").isNotNull() & F.col("active_date").isNotNull())
+        .withColumn("cohort_date", first)
         .select("cohort_date", F.date_diff("active_date", "cohort_date").cast("int").alias("day_offset"))
     )
     per_offset = dated.groupBy("cohort_date", "day_offset").agg(F.count(F.lit(1)).alias("active_users"))
@@ -198,10 +158,11 @@ GROUP BY 1, 2, 3
 
 def new_and_returning_users(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per date: distinct non-NULL users, those on their first active date, and the rest."""
-    dated = _dated_rows(user_active_dates(events, tz)).where(F.col("user_id").isNotNull())
+    dated = previous_active_date(events, tz).where(F.col("user_id").isNotNull() & F.col("active_date").isNotNull())
+    is_first = F.col("prev_active_date").isNull()
     return (
         dated.groupBy("active_date")
-        .agg(F.count(F.lit(1)).alias("active_users"), F.count_if("is_first").alias("new_users"))
+        .agg(F.count(F.lit(1)).alias("active_users"), F.count_if(is_first).alias("new_users"))
         .withColumn("returning_users", F.col("active_users") - F.col("new_users"))
         .orderBy("active_date")
     )
@@ -218,3 +179,51 @@ SELECT d.active_date, count(*) AS active_users,
 FROM d JOIN f USING (user_id)
 GROUP BY d.active_date
 """
+
+
+def daily_retention_by_category(events: DataFrame, tz: str = "UTC", action: str = "buy") -> DataFrame:
+    """Per (category, date) of buys: buyers, those who bought in the category the day before, and their share.
+
+    NULL category and NULL date are values; the NULL date retains nobody. NULL
+    users are not counted.
+    """
+    buys = events.where(F.col("action") == F.lit(action))
+    days = buys.select("category", "user_id", local_date(F.col("timestamp"), tz).alias("active_date")).distinct()
+    return (
+        days.withColumn("previous", _previous("active_date", "category", "user_id"))
+        .groupBy("category", "active_date")
+        .agg(F.count("user_id").alias("current_buyer"), _retained("active_date", "previous").alias("retained_buyer"))
+        .withColumn("retention_rate", pct(F.col("retained_buyer"), F.col("current_buyer")))
+    )
+
+
+DAILY_RETENTION_BY_CATEGORY_SQL = f"""
+WITH d AS (SELECT DISTINCT category, user_id, {utc_date_sql()} AS active_date FROM user_behavior WHERE action = 'buy')
+SELECT a.category, a.active_date, count(DISTINCT a.user_id) AS current_buyer,
+       count(DISTINCT b.user_id) AS retained_buyer,
+       {pct_sql("count(DISTINCT b.user_id)", "count(DISTINCT a.user_id)")} AS retention_rate
+FROM d a LEFT JOIN d b
+  ON b.user_id = a.user_id AND b.category IS NOT DISTINCT FROM a.category
+ AND b.active_date = a.active_date - INTERVAL 1 DAY
+GROUP BY a.category, a.active_date
+"""
+
+
+def daily_figures(events: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per date (NULL included): events, active users, those also active the day before, clicks and buys."""
+    per_user = events.groupBy("user_id", local_date(F.col("timestamp"), tz).alias("active_date")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(F.col("action") == "click").alias("click_count"),
+        F.count_if(F.col("action") == "buy").alias("buy_count"),
+    )
+    return (
+        per_user.withColumn("previous", _previous("active_date", "user_id"))
+        .groupBy("active_date")
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.count("user_id").alias("active_users"),
+            _retained("active_date", "previous").alias("retained_users"),
+            F.sum("click_count").alias("click_count"),
+            F.sum("buy_count").alias("buy_count"),
+        )
+    )

@@ -20,7 +20,7 @@ stream share ``sessions_from_slices``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.timecols import usable
@@ -28,17 +28,15 @@ from basketlens.functions.timecols import usable
 SLICE_COLUMNS = ("user_id", "slice", "first_ts", "last_ts", "event_count", "buy_count")
 
 
-def slice_width(gap_seconds: int) -> int:
-    return max(int(gap_seconds), 1)
+def time_slice(gap_seconds: int) -> Column:
+    """Number of the slice that ``timestamp`` lies in; slices are as wide as the gap."""
+    return F.floor(F.col("timestamp") / F.lit(max(int(gap_seconds), 1)))
 
 
 def session_slices(events: DataFrame, gap_seconds: int = 1800, buy_action: str = "buy") -> DataFrame:
     """Per (user, time slice): first and last timestamp, rows and buy rows."""
-    width = slice_width(gap_seconds)
     used = events.where(F.col("user_id").isNotNull() & usable(F.col("timestamp")))
-    return used.groupBy(
-        "user_id", F.floor(F.col("timestamp") / F.lit(width)).alias("slice")
-    ).agg(
+    return used.groupBy("user_id", time_slice(gap_seconds).alias("slice")).agg(
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.count(F.lit(1)).alias("event_count"),
@@ -46,8 +44,8 @@ def session_slices(events: DataFrame, gap_seconds: int = 1800, buy_action: str =
     )
 
 
-def sessions_from_slices(slices: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Sessions from per-(user, slice) summaries: user, start, end, rows and buys."""
+def numbered_slices(slices: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per-(user, slice) summaries with ``session``, the number of the user's session from 1."""
     order = Window.partitionBy("user_id").orderBy("slice")
     prev_slice = F.lag("slice").over(order)
     prev_last = F.lag("last_ts").over(order)
@@ -57,18 +55,22 @@ def sessions_from_slices(slices: DataFrame, gap_seconds: int = 1800) -> DataFram
         | (F.col("first_ts") - prev_last > F.lit(int(gap_seconds)))
     )
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = slices.withColumn("_start", starts.cast("int")).withColumn(
-        "_session", F.sum("_start").over(running)
-    )
+    opened = slices.withColumn("opens", starts.cast("int"))
+    return opened.withColumn("session", F.sum("opens").over(running)).drop("opens")
+
+
+def sessions_from_slices(slices: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions from per-(user, slice) summaries: user, start, end, rows and buys."""
     return (
-        numbered.groupBy("user_id", "_session")
+        numbered_slices(slices, gap_seconds)
+        .groupBy("user_id", "session")
         .agg(
             F.min("first_ts").alias("session_start"),
             F.max("last_ts").alias("session_end"),
             F.sum("event_count").alias("event_count"),
             F.sum("buy_count").alias("buy_count"),
         )
-        .drop("_session")
+        .drop("session")
     )
 
 

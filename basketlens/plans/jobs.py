@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.functions.joins import null_safe_join
 from basketlens.functions.schema import EVENT_COLUMNS, EVENT_SCHEMA, STEPS, as_events
+from basketlens.functions.timecols import local_date
 from basketlens.operators import activity, funnel, purchases, retention, videos
-from basketlens.operators.quality import validate_behavior_events
+from basketlens.operators.quality import clean_events, reject_reason, repaired_events, validate_behavior_events
 from basketlens.sources.access_log import LOG_COLUMNS, parse_access_log
 from basketlens.sources.behavior_csv import read_behavior_csv_permissive
 from basketlens.sources.reports import read_report, write_report
@@ -172,6 +174,80 @@ def event_table(spark: SparkSession, table_path: str) -> DataFrame:
     ).parquet(table_path).select(*EVENT_COLUMNS)
 
 
+def curate_behavior_events(events: DataFrame, out_dir: str) -> DataFrame:
+    """Write the repaired, valid events, each once, to ``out_dir/clean``, and the rest to ``out_dir/quarantine``.
+
+    The clean table is partitioned by ``active_date`` (UTC), so single days can be
+    read alone. Rejected rows are kept as they came, with the reason. A rerun
+    replaces both tables. Returns the clean rows read back.
+    """
+    spark = events.sparkSession
+    repaired = repaired_events(events)
+    clean = posixpath.join(out_dir, "clean")
+    dated = clean_events(repaired).withColumn("active_date", local_date(F.col("timestamp")))
+    # Rows meet by date before the write, and large dates are split again: few files, none of them huge.
+    dated.hint("rebalance", "active_date").write.mode("overwrite").partitionBy("active_date").parquet(clean)
+    judged = repaired.select(
+        F.struct(*EVENT_COLUMNS).alias("row"),
+        "user_id",
+        *[F.col(f"repaired_{c}").alias(c) for c in ("item_id", "action", "timestamp")],
+    ).withColumn("reject_reason", reject_reason())
+    rejected = judged.where(F.col("reject_reason").isNotNull()).select("row.*", "reject_reason")
+    rejected.write.mode("overwrite").parquet(posixpath.join(out_dir, "quarantine"))
+    return clean_event_table(spark, out_dir).select(*EVENT_COLUMNS)
+
+
+def clean_event_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean events written by ``curate_behavior_events``, with their ``active_date``."""
+    schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("active_date", T.DateType())])
+    return spark.read.schema(schema).parquet(posixpath.join(out_dir, "clean"))
+
+
+METRICS_SCHEMA = (
+    "event_count BIGINT, active_users BIGINT, retained_users BIGINT, click_count BIGINT, buy_count BIGINT, active_date DATE"
+)
+
+
+def _store_daily_metrics(figures: DataFrame, metrics_path: str) -> None:
+    """Replace the stored figures of the dates in ``figures``; all other dates keep their files."""
+    figures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("active_date").parquet(
+        metrics_path
+    )
+
+
+def daily_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """The stored figures per date, the NULL date included."""
+    stored = spark.read.schema(METRICS_SCHEMA).parquet(metrics_path)
+    return stored.select("active_date", *[c for c in stored.columns if c != "active_date"])
+
+
+def start_daily_metrics(events: DataFrame, metrics_path: str, tz: str = "UTC") -> DataFrame:
+    """Store the figures of every date of an event history; ``refresh_daily_metrics`` keeps them up to date."""
+    _store_daily_metrics(retention.daily_figures(events, tz), metrics_path)
+    return daily_metrics(events.sparkSession, metrics_path)
+
+
+def refresh_daily_metrics(
+    spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str, metrics_path: str, tz: str = "UTC"
+) -> DataFrame:
+    """Load a day's file into the event table and bring the stored figures per date up to date.
+
+    A late event changes its own date, and who was retained on the date after; only
+    these dates are computed again, from all their events, and replaced. So loading
+    a file again, or starting over after a stop, leaves the same tables.
+    """
+    added = ingest_behavior_file(spark, csv_path, table_path, quarantine_path)
+    day = local_date(F.col("timestamp"), tz)
+    changed = added.select(day.alias("d")).distinct()
+    touched = changed.select(F.explode(F.array("d", F.date_add("d", 1))).alias("active_date")).distinct()
+    # The day before a touched date tells who came back on it.
+    needed = touched.select(F.explode(F.array("active_date", F.date_sub("active_date", 1))).alias("d")).distinct()
+    history = event_table(spark, table_path).withColumn("d", day)
+    figures = retention.daily_figures(null_safe_join(history, needed, ["d"], "left_semi"), tz)
+    _store_daily_metrics(null_safe_join(figures, touched, ["active_date"], "left_semi"), metrics_path)
+    return daily_metrics(spark, metrics_path)
+
+
 def access_log_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse log lines once and write them under ``out_dir``: well-formed lines as typed rows
     in ``status=typed``, the others in ``status=quarantine`` with ``line`` unchanged.

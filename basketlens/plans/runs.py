@@ -24,6 +24,7 @@ from basketlens.operators import (
     quality,
     retention,
     sessions,
+    shopping,
     sketches,
     videos,
 )
@@ -150,6 +151,22 @@ def run_category_funnel_conversion(spark, sf_dir):
     return funnel.category_funnel_conversion(events_of(spark, sf_dir))
 
 
+def run_session_funnel(spark, sf_dir):
+    return funnel.session_funnel(events_of(spark, sf_dir))
+
+
+def run_abandoned_carts(spark, sf_dir):
+    return shopping.abandoned_carts(events_of(spark, sf_dir))
+
+
+def run_time_to_purchase(spark, sf_dir):
+    return shopping.time_to_purchase(events_of(spark, sf_dir))
+
+
+def run_burst_accounts(spark, sf_dir):
+    return shopping.burst_accounts(events_of(spark, sf_dir))
+
+
 def run_ordered_funnel_user_counts(spark, sf_dir):
     return funnel.ordered_funnel_user_counts(events_of(spark, sf_dir))
 
@@ -170,6 +187,10 @@ def run_recent_retention(spark, sf_dir):
     return retention.recent_retention(events_of(spark, sf_dir))
 
 
+def run_daily_retention_by_category(spark, sf_dir):
+    return retention.daily_retention_by_category(events_of(spark, sf_dir))
+
+
 def run_cohort_retention(spark, sf_dir):
     return retention.cohort_retention(events_of(spark, sf_dir))
 
@@ -198,6 +219,10 @@ def run_validate_behavior_events(spark, sf_dir):
     return jobs.split_behavior_events(events_of(spark, sf_dir), job_dir(spark, "validated_events"))
 
 
+def run_curate_behavior_events(spark, sf_dir):
+    return jobs.curate_behavior_events(events_of(spark, sf_dir), job_dir(spark, "curated_events"))
+
+
 def run_duplicate_behavior_events(spark, sf_dir):
     return quality.duplicate_behavior_events(events_of(spark, sf_dir))
 

@@ -162,8 +162,6 @@ def test_no_buys_and_no_clicks(spark):
 
 def test_large_copy_group_keeps_every_row(spark):
     # One event delivered 200,000 times, plus a neighbour: positions stay 1..n with no gaps.
-    from basketlens.functions import runs
-
     copies = spark.range(200_000).selectExpr(
         "'u9' AS user_id", "'i9' AS item_id", "'click' AS action", "CAST(100 AS BIGINT) AS timestamp",
         "'c' AS category")
@@ -171,4 +169,3 @@ def test_large_copy_group_keeps_every_row(spark):
     path = funnel.behavior_path(copies.unionByName(extra))
     orders = sorted(r.action_order for r in path.select("action_order").collect())
     assert orders == list(range(1, 200_002))
-    assert runs.CHUNK_ROWS < 200_000

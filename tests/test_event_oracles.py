@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketlens.functions.schema import EVENT_SCHEMA
-from basketlens.operators import activity, baskets, funnel, profiles, purchases, quality, retention, sessions
+from basketlens.operators import activity, baskets, funnel, profiles, purchases, quality, retention, sessions, shopping
 from basketlens.sources.tables import read_events, table_path
 from conftest import assert_same_rows, data_dir, duck
 
@@ -95,6 +95,12 @@ MORE_CASES = {
     "top_items_per_category": (profiles.top_items_per_category, profiles.TOP_ITEMS_PER_CATEGORY_SQL),
     "user_sessions": (sessions.user_sessions, sessions.USER_SESSIONS_SQL),
     "frequent_item_pairs": (baskets.frequent_item_pairs, baskets.FREQUENT_ITEM_PAIRS_SQL),
+    "session_funnel": (funnel.session_funnel, funnel.SESSION_FUNNEL_SQL),
+    "abandoned_carts": (shopping.abandoned_carts, shopping.ABANDONED_CARTS_SQL),
+    "time_to_purchase": (shopping.time_to_purchase, shopping.TIME_TO_PURCHASE_SQL),
+    "burst_accounts": (shopping.burst_accounts, shopping.BURST_ACCOUNTS_SQL),
+    "daily_retention_by_category": (retention.daily_retention_by_category, retention.DAILY_RETENTION_BY_CATEGORY_SQL),
+    "clean_events": (lambda e: quality.clean_events(quality.repaired_events(e)), quality.CLEAN_EVENTS_SQL),
     "co_purchase_rules": (baskets.co_purchase_rules, baskets.CO_PURCHASE_RULES_SQL),
 }
 

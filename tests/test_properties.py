@@ -2,8 +2,7 @@
 
 The generated tables are small but dense in the awkward cases: few users and
 items (so keys are hot), NULLs everywhere, equal timestamps, unknown actions
-and many exact copies. Chunk and time-slice sizes are shrunk so the chunked
-expansion and the sliced positions are exercised on every example.
+and many exact copies. Time slices are narrowed so that every example spans several.
 """
 
 from __future__ import annotations
@@ -15,9 +14,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from basketlens.functions import runs
 from basketlens.functions.schema import EVENT_SCHEMA, STEPS
-from basketlens.operators import baskets, funnel, purchases, sessions
+from basketlens.operators import baskets, funnel, purchases, sessions, shopping
 
 ROW = st.tuples(
     st.sampled_from(["u1", "u2", "u3", None]),
@@ -34,9 +32,9 @@ SETTINGS = settings(max_examples=8, deadline=None, derandomize=True, suppress_he
 
 
 @pytest.fixture(autouse=True)
-def small_chunks(monkeypatch):
-    monkeypatch.setattr(runs, "CHUNK_ROWS", 3)
-    monkeypatch.setattr(funnel, "POSITION_BUCKET_SECONDS", 50)
+def narrow_slices(monkeypatch):
+    monkeypatch.setattr(funnel, "SLICE_SECONDS", 50)
+    monkeypatch.setattr(shopping, "SLICE_SECONDS", 50)
 
 
 def rank(action):
@@ -167,3 +165,19 @@ def test_frequent_pairs_match_brute_force(spark, buys, min_users):
     want = {(a, b, n) for (a, b), n in counts.items() if n >= min_users}
     got = {tuple(r) for r in baskets.frequent_item_pairs(df, min_users=min_users).collect()}
     assert got == want
+
+
+@SETTINGS
+@given(TABLES, st.sampled_from([1, 10, 49]))
+def test_bursts_match_brute_force(spark, rows, width):
+    times = defaultdict(list)
+    for user, _, _, ts, _ in rows:
+        if user is not None and ts is not None:
+            times[user].append(ts)
+    want = set()
+    for user, own in times.items():
+        peak, start = max((sum(t <= x < t + width for x in own), -t) for t in own)
+        if peak >= 2:
+            want.add((user, peak, -start, len(own)))
+    df = spark.createDataFrame(rows, EVENT_SCHEMA)
+    assert {tuple(r) for r in shopping.burst_accounts(df, width, min_events=2).collect()} == want
