@@ -5,7 +5,7 @@ event columns, or line files with one ``line`` column (raw CSV lines or raw
 access-log lines). Each job takes the source folder and a working folder; the
 working folder holds the stream's checkpoint (progress and state) and its
 sinks. By default a job runs with ``trigger(availableNow=True)``: it processes
-every file present, in bounded micro-batches, and stops, which suits scheduled
+every file present, up to ``files_per_batch`` at a time, and stops, which suits scheduled
 incremental runs; pass ``processing_time`` (such as ``"1 minute"``) to keep it
 running, and find it in ``spark.streams.active`` to stop it.
 
@@ -36,8 +36,11 @@ from basketlens.streaming.sinks import latest_rows, run_available, versioned_sin
 
 LINE_SCHEMA = "line STRING"
 
+# New files that one micro-batch takes at most; the rest wait for the next one.
+FILES_PER_BATCH = 1000
 
-def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+
+def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Events from Parquet files arriving in ``source_dir``, a bounded number per micro-batch."""
     raw = (
         spark.readStream.schema(EVENT_SCHEMA)
@@ -47,7 +50,7 @@ def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
     return as_events(raw)
 
 
-def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Text lines (column ``line``) from Parquet files arriving in ``source_dir``."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
@@ -88,17 +91,21 @@ def _append_files(df: DataFrame, work_dir: str, name: str, processing_time) -> s
     return sink
 
 
-def streaming_action_counts(spark, source_dir, work_dir, processing_time=None) -> DataFrame:
+def streaming_action_counts(
+    spark, source_dir, work_dir, processing_time=None, files_per_batch=FILES_PER_BATCH
+) -> DataFrame:
     """Running event totals per action value (exact text; NULL one group)."""
-    agg = event_stream(spark, source_dir).groupBy("action").agg(F.count(F.lit(1)).alias("total_count"))
+    agg = event_stream(spark, source_dir, files_per_batch).groupBy("action").agg(F.count(F.lit(1)).alias("total_count"))
     sink = _updating_aggregate(agg, work_dir, "action_counts", processing_time)
     return latest_rows(spark.read.parquet(sink), ["action"])
 
 
-def streaming_category_clicks(spark, source_dir, work_dir, action="click", processing_time=None) -> DataFrame:
+def streaming_category_clicks(
+    spark, source_dir, work_dir, action="click", processing_time=None, files_per_batch=FILES_PER_BATCH
+) -> DataFrame:
     """Running click counts per category value (exact text; NULL one group)."""
     agg = (
-        event_stream(spark, source_dir)
+        event_stream(spark, source_dir, files_per_batch)
         .where(F.col("action") == F.lit(action))
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("click_count"))
@@ -107,13 +114,15 @@ def streaming_category_clicks(spark, source_dir, work_dir, action="click", proce
     return latest_rows(spark.read.parquet(sink), ["category"])
 
 
-def streaming_hourly_event_windows(spark, source_dir, work_dir, processing_time=None) -> DataFrame:
+def streaming_hourly_event_windows(
+    spark, source_dir, work_dir, processing_time=None, files_per_batch=FILES_PER_BATCH
+) -> DataFrame:
     """Events per UTC hour window (epoch seconds of its start) and action, late rows included."""
     ts = F.col("timestamp")
     # Tumbling one-hour event-time windows; they align to the epoch, so to UTC hours.
     hour = F.window(F.timestamp_seconds(ts), f"{SECONDS_PER_HOUR} seconds")
     agg = (
-        event_stream(spark, source_dir)
+        event_stream(spark, source_dir, files_per_batch)
         .where(usable(ts))
         .groupBy(hour.alias("w"), "action")
         .agg(F.count(F.lit(1)).alias("event_count"))
@@ -123,10 +132,12 @@ def streaming_hourly_event_windows(spark, source_dir, work_dir, processing_time=
     return latest_rows(spark.read.parquet(sink), ["window_start", "action"])
 
 
-def streaming_video_visits(spark, source_dir, work_dir, processing_time=None) -> DataFrame:
+def streaming_video_visits(
+    spark, source_dir, work_dir, processing_time=None, files_per_batch=FILES_PER_BATCH
+) -> DataFrame:
     """Running requests and traffic per video over arriving access-log lines."""
     agg = (
-        parse_access_log(line_stream(spark, source_dir))
+        parse_access_log(line_stream(spark, source_dir, files_per_batch))
         .where(F.col("video_id").isNotNull())
         .groupBy("video_id")
         .agg(F.count(F.lit(1)).alias("visit_count"), F.sum("traffic").alias("total_traffic"))
@@ -135,34 +146,40 @@ def streaming_video_visits(spark, source_dir, work_dir, processing_time=None) ->
     return latest_rows(spark.read.parquet(sink), ["video_id"])
 
 
-def streaming_user_sessions(spark, source_dir, work_dir, gap_seconds=1800, processing_time=None) -> DataFrame:
+def streaming_user_sessions(
+    spark, source_dir, work_dir, gap_seconds=1800, processing_time=None, files_per_batch=FILES_PER_BATCH
+) -> DataFrame:
     """Inactivity-gap sessions; late rows join or merge sessions.
 
     The stream keeps per-(user, time slice) summaries (see ``operators.sessions``),
     which late rows simply update; sessions are assembled from the latest
     summaries when read, so they equal the batch sessions over the same rows.
     """
-    agg = session_slices(event_stream(spark, source_dir), gap_seconds)
+    agg = session_slices(event_stream(spark, source_dir, files_per_batch), gap_seconds)
     sink = _updating_aggregate(agg, work_dir, "session_slices", processing_time)
     slices = latest_rows(spark.read.parquet(sink), ["user_id", "slice"]).select(*SLICE_COLUMNS)
     return sessions_from_slices(slices, gap_seconds)
 
 
-def streaming_dedup_events(spark, source_dir, work_dir, processing_time=None) -> DataFrame:
+def streaming_dedup_events(
+    spark, source_dir, work_dir, processing_time=None, files_per_batch=FILES_PER_BATCH
+) -> DataFrame:
     """Each distinct event row once (all five columns equal, NULL equal to NULL)."""
-    distinct = event_stream(spark, source_dir).dropDuplicates(list(EVENT_COLUMNS))
+    distinct = event_stream(spark, source_dir, files_per_batch).dropDuplicates(list(EVENT_COLUMNS))
     sink = _append_files(distinct, work_dir, "distinct_events", processing_time)
     return spark.read.schema(EVENT_SCHEMA).parquet(sink)
 
 
-def streaming_daily_active_users(spark, source_dir, work_dir, processing_time=None) -> DataFrame:
+def streaming_daily_active_users(
+    spark, source_dir, work_dir, processing_time=None, files_per_batch=FILES_PER_BATCH
+) -> DataFrame:
     """Distinct non-NULL users per UTC date, each user counted once per date.
 
     The stream appends each (date, user) pair the first time it is seen; the
     per-date counts are an aggregate over those pairs when read.
     """
     pairs = (
-        event_stream(spark, source_dir)
+        event_stream(spark, source_dir, files_per_batch)
         .where(F.col("user_id").isNotNull() & usable(F.col("timestamp")))
         .select(local_date(F.col("timestamp")).alias("active_date"), "user_id")
         .dropDuplicates(["active_date", "user_id"])
@@ -176,7 +193,9 @@ def streaming_daily_active_users(spark, source_dir, work_dir, processing_time=No
     )
 
 
-def streaming_behavior_ingest(spark, source_dir, work_dir, processing_time=None) -> DataFrame:
+def streaming_behavior_ingest(
+    spark, source_dir, work_dir, processing_time=None, files_per_batch=FILES_PER_BATCH
+) -> DataFrame:
     """Parse arriving raw behaviour CSV lines; valid rows to the event sink, rejects to quarantine.
 
     Each micro-batch writes its rows to ``events/epoch=<id>`` and
@@ -198,7 +217,7 @@ def streaming_behavior_ingest(spark, source_dir, work_dir, processing_time=None)
         finally:
             parsed.unpersist()
 
-    writer = line_stream(spark, source_dir).writeStream.foreachBatch(write)
+    writer = line_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(write)
     _start(writer, work_dir, "behavior_ingest", processing_time)
     return spark.read.parquet(events_sink).select(*EVENT_COLUMNS)
 

@@ -47,8 +47,9 @@ def run_in_two_waves(spark, table, job, tmp, **kwargs):
     return job(spark, source, work, **kwargs)
 
 
-def test_action_counts_across_restart(spark, events, scratch_dir):
-    got = run_in_two_waves(spark, events, jobs.streaming_action_counts, scratch_dir)
+@pytest.mark.parametrize("files_per_batch", [1, 2, 1000])
+def test_action_counts_across_restart(spark, events, scratch_dir, files_per_batch):
+    got = run_in_two_waves(spark, events, jobs.streaming_action_counts, scratch_dir, files_per_batch=files_per_batch)
     assert bag(got) == bag(activity.action_counts(events))
 
 
