@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators import activity, funnel, purchases, retention
+from basketlens.functions.rates import pct
+from basketlens.functions.timecols import local_hour
+from basketlens.operators import funnel, purchases, retention
 
 
 def _figures(df: DataFrame, section: str, key: Column | None, metrics, order: list[Column]) -> DataFrame:
@@ -34,14 +36,25 @@ def _figures(df: DataFrame, section: str, key: Column | None, metrics, order: li
 
 def summary_table(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """All headline figures: conversion, category clicks, hours, top buyers, funnel,
-    top 10 repurchase items and the 10 most recent retention dates."""
+    top 10 repurchase items and the 10 most recent retention dates.
+
+    The first three come from one count of events by action, category and hour.
+    None of them filters that count, so Spark makes it once and uses it again.
+    """
+    volume = events.groupBy("action", "category", local_hour(F.col("timestamp"), tz).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    count_of = lambda action: F.coalesce(F.sum(F.when(F.col("action") == action, F.col("n"))), F.lit(0))
+    conversion = volume.agg(pct(count_of("buy"), count_of("click")).alias("purchase_conversion_rate"))
+    clicks = volume.groupBy("category").agg(count_of("click").alias("click_count")).where(F.col("click_count") > 0)
+    hours = volume.groupBy("hour").agg(F.sum("n").alias("total_behavior_count"))
     retention_order = [F.desc_nulls_last("active_date")]
     parts = [
-        _figures(activity.purchase_conversion(events), "purchase_conversion", None,
+        _figures(conversion, "purchase_conversion", None,
                  ["purchase_conversion_rate"], []),
-        _figures(activity.category_clicks(events), "category_clicks", F.col("category"),
+        _figures(clicks, "category_clicks", F.col("category"),
                  ["click_count"], [F.desc("click_count"), F.asc_nulls_last("category")]),
-        _figures(activity.hourly_activity(events, tz), "hourly_activity", F.col("hour"),
+        _figures(hours, "hourly_activity", F.col("hour"),
                  ["total_behavior_count"], [F.asc_nulls_first("hour")]),
         _figures(purchases.top_buyers(events, 3), "top_buyers", F.col("user_id"),
                  ["buy_count"], [F.desc("buy_count"), F.asc_nulls_last("user_id")]),

@@ -124,13 +124,16 @@ def test_composite_queries_agree_with_their_parts(spark, scratch_dir):
     assert found == {name: spark.table(name).count() for name in found} and len(found) == 14
     figures = {(r.section, r.metric, r.position): r.value for r in summary.summary_table(events).collect()}
     for section, rows in {
+        "purchase_conversion": activity.purchase_conversion(events).collect(),
+        "category_clicks": activity.category_clicks(events).collect(),
+        "hourly_activity": activity.hourly_activity(events).collect(),
         "funnel_conversion": funnel.funnel_conversion(events).collect(),
         "top_buyers": purchases.top_buyers(events, 3).collect(),
         "top_repurchase_items": purchases.top_repurchase_items(events, 10).collect(),
     }.items():
         for position, row in enumerate(rows, 1):
             for metric, value in row.asDict().items():
-                if metric not in ("user_id", "item_id"):
+                if metric not in ("user_id", "item_id", "category", "hour"):
                     assert figures[section, metric, position] == value
 
 
