@@ -15,7 +15,7 @@ from basketlens.sources.tables import read_events, read_lines, table_path
 from basketlens.operators import videos
 from basketlens.plans.jobs import is_loadable
 from basketlens.streaming import jobs
-from basketlens.streaming.sinks import latest_rows
+from basketlens.streaming.sinks import compact_versions, latest_rows, versions_since
 from conftest import data_dir
 
 SF = data_dir("sf0.01")
@@ -53,6 +53,33 @@ def test_action_counts_across_restart(spark, events, scratch_dir, files_per_batc
     assert bag(got) == bag(activity.action_counts(events))
 
 
+def test_compacted_totals_with_later_batches(spark, events, scratch_dir):
+    source, work = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "work")
+    sink = os.path.join(work, "action_counts")
+    n = events.count()
+    stage(events, source, 0, n // 2, 4)
+    jobs.streaming_action_counts(spark, source, work, files_per_batch=2)
+    first = os.path.join(scratch_dir, "compacted-1")
+    compact_versions(spark.read.parquet(sink), ["action"], first)
+    stage(events, source, n // 2, n - n // 2, 4)
+    jobs.streaming_action_counts(spark, source, work, files_per_batch=2)
+
+    # Only epochs after the compacted ones are taken from the sink.
+    compacted, versions = spark.read.parquet(first), spark.read.parquet(sink)
+    covered = compacted.agg(F.max("epoch")).collect()[0][0]
+    rows = versions_since(compacted, versions)
+    later = versions.where(F.col("epoch") > covered).count()
+    assert later > 0 and rows.count() == compacted.count() + later
+    assert bag(latest_rows(rows, ["action"])) == bag(activity.action_counts(events))
+
+    second = os.path.join(scratch_dir, "compacted-2")
+    compact_versions(rows, ["action"], second)
+    again = versions_since(spark.read.parquet(second), versions)
+    assert bag(latest_rows(again, ["action"])) == bag(activity.action_counts(events))
+    everything = versions_since(compacted.limit(0), versions)
+    assert bag(latest_rows(everything, ["action"])) == bag(activity.action_counts(events))
+
+
 def test_sessions_across_restart(spark, events, scratch_dir):
     got = run_in_two_waves(spark, events, jobs.streaming_user_sessions, scratch_dir)
     assert bag(got) == bag(sessions.user_sessions(events))
