@@ -260,7 +260,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     they are stored in, and a NULL id comes last.
     """
     own = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    own = own.withColumn("row", F.monotonically_increasing_id())
+    # Row numbers depend on how a scan is split, so they are written down before several jobs use them.
+    own = stored(own.withColumn("row", F.monotonically_increasing_id()), "numbered-texts", "zstd")
     runs = repeated_windows(own, most_pieces).groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     kind = pa.struct(
         [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]

@@ -53,6 +53,23 @@ def test_matches_search_for_every_window(spark, most_pieces):
     assert sorted((tuple(r)[:5] for r in found), key=key) == plain(rows)
 
 
+def test_rows_keep_their_numbers_when_the_scan_is_split_anew(spark, scratch_dir):
+    rows = documents()
+    path = f"{scratch_dir}/documents"
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(path)
+    option = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(option)
+    try:
+        spark.conf.set(option, "1k")
+        found = remove_repeats(spark.read.parquet(path))
+        spark.conf.set(option, "1g")
+        found = found.collect()
+    finally:
+        spark.conf.set(option, before)
+    key = lambda r: (r[0] is None, r[0] or 0)
+    assert sorted((tuple(r)[:5] for r in found), key=key) == plain(rows)
+
+
 def test_merged_shards_give_all_repeated_windows():
     rng = random.Random(3)
     for _ in range(50):
