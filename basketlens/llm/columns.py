@@ -1,4 +1,4 @@
-"""Small helpers shared by the text operators: free column names, stored steps, kept rows."""
+"""Small helpers shared by the text operators: free column names, stored steps, numbered and kept rows."""
 
 from __future__ import annotations
 
@@ -37,7 +37,12 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is in the first column of ``ids``; a NULL id matches a NULL."""
-    wanted = ids.select(F.col(ids.columns[0]).alias(free_name(docs.columns, "wanted_id")))
-    return docs.join(wanted, docs[id_col].eqNullSafe(wanted[wanted.columns[0]]), "left_semi")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number for each row, and the name of that column."""
+    name = free_name(docs.columns, "row")
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-rows", "zstd"), name
+
+
+def keep_rows(own: DataFrame, name: str, rows: DataFrame) -> DataFrame:
+    """Rows of ``own`` whose number, in column ``name``, is in column ``row`` of ``rows``; the number is dropped."""
+    return own.join(rows.select(F.col("row").alias(name)), name, "left_semi").drop(name)

@@ -20,10 +20,10 @@ Only DataFrame functions are used; no Python runs on rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.columns import ascii_lower, free_name, keep_ids, stored
+from basketlens.llm.columns import ascii_lower, keep_rows, numbered, stored
 
 # A digest with this share of all rows is settled by broadcast.
 FREQUENT_SHARE = 0.001
@@ -50,22 +50,15 @@ def _frequent_digests(digests: DataFrame, share: float) -> DataFrame:
     )
 
 
-def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = FREQUENT_SHARE
-) -> DataFrame:
-    """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
-
-    ``kept`` is true for exactly one row of each group, also where ids repeat
-    or are NULL (a NULL id ranks below all others). No rows give no rows; other
-    columns of ``docs`` are not read.
-    """
+def _digests(docs: DataFrame, id_col: str, text_col: str, row: Column) -> DataFrame:
+    """The id, text digest and row number of every document, stored."""
     text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
-    digests = stored(
-        docs.select(F.col(id_col).alias("id"), F.sha2(text, 256).alias("digest"))
-        .withColumn("row", F.monotonically_increasing_id())
-        .withColumn("short", F.xxhash64("digest")),
-        "text-digests",
-    )
+    digests = docs.select(F.col(id_col).alias("id"), F.sha2(text, 256).alias("digest"), row.alias("row"))
+    return stored(digests.withColumn("short", F.xxhash64("digest")), "text-digests")
+
+
+def _grouped(digests: DataFrame, share: float) -> DataFrame:
+    """Each row of ``digests`` with the size of its group and the group's winning id and row."""
     frequent = stored(_frequent_digests(digests, share), "frequent-digests")
     common = digests.join(F.broadcast(frequent), "digest")
     rest = digests.join(F.broadcast(frequent.select("digest")), "digest", "left_anti")
@@ -77,7 +70,19 @@ def exact_duplicates(
         F.count(F.lit(1)).over(group).alias("group_size"),
         F.max(F.struct("id", "row")).over(group).alias("winner"),
     )
-    return common.select(*rest.columns).unionByName(rest).select(
+    return common.select(*rest.columns).unionByName(rest)
+
+
+def exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = FREQUENT_SHARE
+) -> DataFrame:
+    """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
+
+    ``kept`` is true for exactly one row of each group, also where ids repeat
+    or are NULL (a NULL id ranks below all others). No rows give no rows; other
+    columns of ``docs`` are not read.
+    """
+    return _grouped(_digests(docs, id_col, text_col, F.monotonically_increasing_id()), share).select(
         F.col("id").alias("doc_id"),
         F.col("winner.id").alias("keep_id"),
         "group_size",
@@ -87,10 +92,10 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept.
+    """``docs`` with exactly one row of each group of equal texts, all columns kept.
 
-    An id names one document: rows that repeat an id stay or go together.
+    Rows are told apart by their place, so ids may repeat or be NULL.
     """
-    found = exact_duplicates(docs, id_col, text_col)
-    name = free_name(docs.columns, "kept_id")
-    return keep_ids(docs, found.where("kept").select(F.col("doc_id").alias(name)), id_col)
+    own, row = numbered(docs)
+    found = _grouped(_digests(own, id_col, text_col, F.col(row)), FREQUENT_SHARE)
+    return keep_rows(own, row, found.where(F.col("row") == F.col("winner.row")))

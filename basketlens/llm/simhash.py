@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.columns import UPPER, free_name, keep_ids, stored
+from basketlens.llm.columns import UPPER, keep_rows, numbered, stored
 from basketlens.operators.graph import component_edges
 
 BITS = 64
@@ -95,6 +95,12 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     return pairs.where((F.col("large") > F.col("small")) & near("large", "small")).select("large", "small").distinct()
 
 
+def _rooted(prints: DataFrame, distance: int) -> DataFrame:
+    """``prints`` with the ``root`` of each one's component: its smallest fingerprint, not its smallest document."""
+    stars = component_edges(links(prints, distance)).select(F.col("large").alias("print"), F.col("small").alias("root"))
+    return prints.join(stars, "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -109,9 +115,7 @@ def near_duplicates(
         docs.select(F.col(id_col).alias("doc_id"), fingerprints(F.col(text_col), shingle).alias("print")), "fingerprints"
     )
     prints = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    stars = component_edges(links(prints, distance)).select(F.col("large").alias("print"), F.col("small").alias("root"))
-    # The root of a component is its smallest fingerprint, not its smallest document.
-    rooted = prints.join(stars, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rooted = _rooted(prints, distance)
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(first, "root").select("print", "component_id")
     return marked.join(named, "print").select(
@@ -122,12 +126,14 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with the document of the smallest id of each group, all columns kept.
+    """``docs`` with exactly one row of each group, that of the smallest id, all columns kept.
 
-    An id names one document: rows that repeat an id stay or go together, and
-    rows without an id stay if their group has no other.
+    Rows are told apart by their place, so ids may repeat or be NULL; a row without
+    an id stays only if its group has no other.
     """
-    found = near_duplicates(docs, shingle, distance, id_col, text_col)
-    name = free_name(docs.columns, "first_id")
-    firsts = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(name))
-    return keep_ids(docs, firsts, id_col)
+    own, row = numbered(docs)
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    marked = own.select(place.alias("place"), fingerprints(F.col(text_col), shingle).alias("print"))
+    prints = stored(marked.groupBy("print").agg(F.min("place").alias("first")), "distinct-fingerprints")
+    firsts = _rooted(prints, distance).groupBy("root").agg(F.min("first").alias("first"))
+    return keep_rows(own, row, firsts.select("first.row"))

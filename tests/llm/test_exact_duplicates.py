@@ -46,6 +46,12 @@ def test_filter_keeps_columns_and_one_row_per_text(spark):
     assert sorted(texts) == sorted({digest(r[1]) for r in odd_rows()[:-2]})
 
 
+def test_filter_keeps_one_row_where_ids_repeat_or_are_missing(spark):
+    rows = [(1, "t"), (1, "T"), (1, "other"), (2, "t"), (2, "t"), (None, "u"), (None, "u"), (None, "t"), (None, "v"), (3, "v")]
+    left = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in left) == [("other", 1), ("t", 2), ("u", None), ("v", 3)]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(docs).count() == 0

@@ -9,7 +9,7 @@ import xxhash
 from basketlens.llm.simhash import drop_near_duplicates, fingerprint, links, near_duplicates
 from basketlens.operators.graph import component_edges
 
-from .helpers import SCHEMA, odd_rows
+from .helpers import SCHEMA, odd_rows, words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -83,5 +83,13 @@ def test_filter_keeps_one_document_of_each_group(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted({r.component_id for r in found})
 
 
+def test_filter_keeps_one_row_where_ids_repeat_or_are_missing(spark):
+    rng = random.Random(5)
+    a, b, c = (words(rng, 50) for _ in range(3))
+    rows = [(1, a), (1, a), (1, b), (2, a), (None, a), (None, c), (None, c.upper()), (None, b)]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in left) == sorted([(a, 1), (b, 1), (c, None)])
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
