@@ -34,20 +34,24 @@ FLUSH = 200_000
 REMEMBERED = 200_000
 # Words of a text that are scored at a time; fewer than a task remembers.
 BLOCK = 50_000
+# Known n-grams whose frequencies are added up at a time.
+SUMMED = 200_000
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
-#: Longer words are scored by their first characters; no natural word is longer.
-LONGEST_WORD = 64
+# N-grams of a word that are taken at a time, so a script without blanks needs no more memory.
+GRAM_BLOCK = 10_000
 
 
 def words_of(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
-def grams(word: str, length: int) -> list[str]:
-    """The word's character n-grams, with its ends marked by blanks."""
-    marked = f" {word[:LONGEST_WORD]} "
-    return [marked[i : i + length] for i in range(len(marked) - length + 1)]
+def grams(word: str, length: int) -> Iterator[list[str]]:
+    """All of the word's character n-grams in blocks, with its ends marked by blanks."""
+    marked = f" {word} "
+    n = len(marked) - length + 1
+    for at in range(0, n, GRAM_BLOCK):
+        yield [marked[i : i + length] for i in range(at, min(at + GRAM_BLOCK, n))]
 
 
 @dataclass
@@ -62,22 +66,36 @@ class LanguageModel:
     def unseen(self, words: list[str]) -> np.ndarray:
         """Scores of words that are not in the model, a row each."""
         scores = np.zeros((len(words), len(self.languages)))
+        times = np.zeros(len(words), dtype=np.int64)
+        known, starts, owners = [], [], []
+
+        def add_up() -> None:
+            if known:
+                scores[owners] += np.add.reduceat(self.table[known], starts, axis=0)
+                times[owners] += np.diff([*starts, len(known)])
+            for held in (known, starts, owners):
+                held.clear()
+
         left = range(len(words))
         for length in LENGTHS:
-            known, starts, owners, shorter = [], [], [], []
+            shorter = []
             for at in left:
-                rows = [r for r in map(self.grams.get, grams(words[at], length)) if r is not None]
-                if rows:
-                    starts.append(len(known))
-                    owners.append(at)
-                    known += rows
-                else:
+                found = False
+                for block in grams(words[at], length):
+                    rows = [r for r in map(self.grams.get, block) if r is not None]
+                    if rows:
+                        if not owners or owners[-1] != at:
+                            starts.append(len(known))
+                            owners.append(at)
+                        known.extend(rows)
+                        found = True
+                        if len(known) > SUMMED:
+                            add_up()
+                if not found:
                     shorter.append(at)
-            if known:
-                sums = np.add.reduceat(self.table[known], starts, axis=0)
-                scores[owners] = sums / np.diff([*starts, len(known)])[:, None]
             left = shorter
-        return scores
+        add_up()
+        return scores / np.maximum(times, 1)[:, None]
 
 
 class Scorer:
@@ -165,8 +183,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, word, times in zip(*(c.to_pylist() for c in batch.columns)):
             for length in LENGTHS:
                 own = counts.setdefault((length, lang), Counter())
-                for gram in grams(word, length):
-                    own[gram] += times
+                for block in grams(word, length):
+                    for gram in block:
+                        own[gram] += times
         if sum(map(len, counts.values())) > FLUSH:
             yield from _counted(counts)
     yield from _counted(counts)

@@ -48,6 +48,23 @@ def test_unseen_words_back_off_to_character_grams(model):
     assert Scorer(model).predict("ç")[0] == "cc"
 
 
+def test_long_words_are_scored_as_a_whole(model, monkeypatch):
+    # Made-up words of text whose blanks were lost.
+    word = "komituba" * 10 + "scheinungtever" * 20
+    assert Scorer(model).predict("komituba" * 10)[0] == "aa"
+    want = Scorer(model).predict(word)
+    assert want[0] == "bb"
+    monkeypatch.setattr("basketlens.llm.language.GRAM_BLOCK", 7)
+    monkeypatch.setattr("basketlens.llm.language.SUMMED", 11)
+    assert Scorer(model).predict(word) == pytest.approx(want)
+
+
+def test_grams_of_long_words_are_learnt(spark):
+    rows = [("x" * 100 + "qrst", "aa"), ("x" * 100 + "uvwz", "bb")]
+    learnt = train(spark.createDataFrame(rows, "text string, lang string"))
+    assert {"qrst", "uvwz"} <= set(learnt.grams)
+
+
 def test_no_letters_is_undetermined_and_long_texts_are_scored_in_blocks(model, monkeypatch):
     scorer = Scorer(model)
     for text in (None, "", " ", "12 34", "²", "_", "!?"):
