@@ -21,7 +21,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,6 @@ from basketlens.llm.columns import stored
 SEQUENCE = 1024
 END_ID = 2
 GROUP_PIECES = 20_000
-# Of a bin's shortest pieces, so many are tried in pairs.
-PAIRED = 8
 # Words whose token ids a task keeps.
 REMEMBERED = 300_000
 
@@ -171,11 +169,18 @@ class LocalSearch:
     def _improve(self, bin_: int) -> bool:
         """Fill ``bin_`` further by the best of a move, a one-for-one or a two-for-one exchange."""
         gap = self.size - self.fill[bin_]
-        held = sorted(self.bins[bin_], key=self.lengths.__getitem__)
-        out = [()] + [(p,) for p in held] + list(combinations(held[:PAIRED], 2))
+        of: dict[int, list[int]] = {}
+        for p in sorted(self.bins[bin_], key=self.lengths.__getitem__):
+            of.setdefault(self.lengths[p], []).append(p)
+        # An exchange changes fills by sizes alone, so what is given is tried once for each size.
+        held = [p for equal in of.values() for p in equal[:2]]
+        tried = set()
         best: tuple[int, int, tuple] | None = None
-        for given in out:
+        for given in chain([()], ((p,) for p in held), combinations(held, 2)):
             size = sum(self.lengths[p] for p in given)
+            if size in tried:
+                continue
+            tried.add(size)
             piece = self._candidate(bin_, size, size + gap)
             if piece is not None and (best is None or self.lengths[piece] - size > best[0]):
                 best = (self.lengths[piece] - size, piece, given)

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from basketlens.llm.packing import Encoder, best_fit, pack_documents, pack_group
+from basketlens.llm.packing import Encoder, LocalSearch, best_fit, pack_documents, pack_group
 
 from .helpers import SCHEMA, odd_rows
 
@@ -72,5 +72,12 @@ def test_local_search_saves_bins_and_loses_no_piece():
     assert saved >= 0
 
 
+def test_two_long_pieces_are_exchanged_beside_many_short_ones():
+    # Giving 35 and 47 for 84 fills the first bin, and the other two then fit into one.
+    lengths = [2] * 8 + [35, 47, 84, 17]
+    packed = LocalSearch(lengths, [list(range(10)), [10], [11]], 100).run()
+    assert sorted(sum(lengths[p] for p in held) for held in packed) == [99, 100]
+
+
 def test_no_rows(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), FOLDER).count() == 0
