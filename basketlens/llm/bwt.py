@@ -1,11 +1,10 @@
 """Burrows-Wheeler transforms of text shards, and their merge up to a fixed depth.
 
-The merge never compares texts. It keeps an interleave of all shards' suffixes and
-refines it: a stable sort by the preceding letter, read from the transforms, turns
-an order by the first ``h`` letters into one by the first ``h + 1``. Each shard's own
-order is used as it is. Beside the interleave go its intervals, the runs of suffixes
-with the same first ``h`` letters; an interval of one suffix can't become a repeat and
-is left out of later rounds.
+The merge never compares texts. It follows the place of every window in its shard's
+transform, one preceding letter a round, and a stable sort by that letter turns groups
+of windows with the same last ``h`` letters into groups with the same ``h + 1``. A window
+alone in its group can't become a repeat and is left out of later rounds. Only places
+are followed, so the groups do not depend on the sorted order of the suffixes.
 """
 
 from __future__ import annotations
