@@ -15,70 +15,24 @@ drives fuller bins up and emptier ones down until some bin is empty and goes.
 
 from __future__ import annotations
 
-import base64
-import os
-import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from basketlens.llm.columns import stored
+from basketlens.llm.subwords import ByteEncoder, loaded, packed
 
 SEQUENCE = 1024
 END_ID = 2
 GROUP_PIECES = 20_000
-# Words whose token ids a task keeps.
-REMEMBERED = 300_000
-
-# The vocabulary's split pattern and special tokens.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
-RANKS = "byte_bpe_50k.tiktoken"
-# A blank beside other white space is not simply the start of the next word.
-WIDE_SPACE = re.compile(r"\s | \s")
-
-
-class Encoder:
-    """Token ids of whole texts as little-endian 32-bit numbers.
-
-    The vocabulary's pattern always splits before a single blank between two
-    words, so texts are encoded blank by blank and repeated words are looked up.
-    """
-
-    def __init__(self, folder: str):
-        with open(os.path.join(folder, RANKS), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if WIDE_SPACE.search(text) or any(token in text for token in SPECIAL):
-            return self._ids(text)
-        first, *words = text.split(" ")
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                found = [None] * len(words)
-            for at, ids in enumerate(found):
-                if ids is None:
-                    word = words[at]
-                    ids = self.known.get(word)
-                    if ids is None:
-                        ids = self.known[word] = self._ids(" " + word)
-                    found[at] = ids
-        return b"".join([self._ids(first), *found])
 
 
 def cut(length: int, size: int) -> list[tuple[int, int]]:
@@ -89,11 +43,11 @@ def cut(length: int, size: int) -> list[tuple[int, int]]:
 
 def pieces(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """The pieces of every document: doc_id, piece, start, length, ids_crc32. A NULL text is empty."""
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = packed([end_id])
 
     @F.arrow_udf("array<struct<start:bigint,length:bigint,ids_crc32:bigint>>")
     def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(tokenizer_dir)
+        encoder = loaded(ByteEncoder, tokenizer_dir)
         kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
         for batch in batches:
             rows = []
@@ -136,70 +90,98 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
 
 
 class LocalSearch:
-    """Exchanges pieces between underfull bins while that raises the sum of squared fills."""
+    """Exchanges pieces between underfull bins while that raises the sum of squared fills.
+
+    Pieces of one length are alike, so for each length only the emptiest bin that
+    holds one is looked at.
+    """
 
     def __init__(self, lengths: list[int], bins: list[list[int]], size: int):
-        self.lengths, self.size = lengths, size
-        self.bins = {b: set(held) for b, held in enumerate(bins)}
-        self.fill = {b: sum(lengths[p] for p in held) for b, held in self.bins.items()}
-        self.home = {p: b for b, held in self.bins.items() for p in held}
-        #: (length, piece) of all pieces in underfull bins, in order.
-        self.loose = sorted((lengths[p], p) for b, held in self.bins.items() if self.fill[b] < size for p in held)
-
-    def _shift(self, piece: int, to: int) -> None:
-        source = self.home[piece]
-        self.bins[source].remove(piece)
-        self.bins[to].add(piece)
-        self.fill[source] -= self.lengths[piece]
-        self.fill[to] += self.lengths[piece]
-        self.home[piece] = to
-
-    def _candidate(self, bin_: int, least: int, most: int) -> int | None:
-        """The longest loose piece of a length in (least, most] whose bin is no fuller than ``bin_``."""
-        at = bisect_right(self.loose, (most, len(self.lengths)))
-        while at and self.loose[at - 1][0] > least:
+        self.size = size
+        #: The pieces of each bin, by length.
+        self.bins: dict[int, dict[int, list[int]]] = {}
+        self.fill: dict[int, int] = {}
+        #: By length, a heap of (fill, bin) for the underfull bins that hold such a piece; outdated entries are skipped.
+        self.homes: dict[int, list[tuple[int, int]]] = {}
+        self.sizes: list[int] = []
+        for number, held in enumerate(bins):
+            own = self.bins[number] = {}
+            for piece in held:
+                own.setdefault(lengths[piece], []).append(piece)
+            self.fill[number] = sum(lengths[piece] for piece in held)
+            self._offer(number)
+
+    def _offer(self, bin_: int) -> None:
+        """Make the bin's pieces known at its present fill; an empty bin goes."""
+        if not self.fill[bin_]:
+            del self.bins[bin_], self.fill[bin_]
+        elif self.fill[bin_] < self.size:
+            for length in self.bins[bin_]:
+                if length not in self.homes:
+                    self.homes[length] = []
+                    insort(self.sizes, length)
+                heappush(self.homes[length], (self.fill[bin_], bin_))
+
+    def _shift(self, length: int, source: int, to: int) -> None:
+        same = self.bins[source][length]
+        self.bins[to].setdefault(length, []).append(same.pop())
+        if not same:
+            del self.bins[source][length]
+        self.fill[source] -= length
+        self.fill[to] += length
+
+    def _home(self, length: int, but: int) -> int | None:
+        """The emptiest underfull bin with a piece of this length, other than ``but``."""
+        heap, own = self.homes[length], None
+        while heap:
+            fill, bin_ = heap[0]
+            if self.fill.get(bin_) == fill and length in self.bins[bin_]:
+                if bin_ != but:
+                    break
+                own = heap[0]
+            heappop(heap)
+        found = heap[0][1] if heap else None
+        if own:
+            heappush(heap, own)
+        return found
+
+    def _candidate(self, bin_: int, least: int, most: int) -> tuple[int, int] | None:
+        """The greatest length in (least, most] of a piece that helps ``bin_``, and the bin to take it from."""
+        at = bisect_right(self.sizes, most)
+        while at and self.sizes[at - 1] > least:
             at -= 1
-            length, piece = self.loose[at]
-            other = self.home[piece]
+            length = self.sizes[at]
+            other = self._home(length, bin_)
             # Taking d more tokens from a bin of fill f to one of fill F raises the squares if F + d > f.
-            if other != bin_ and self.fill[other] < self.fill[bin_] + length - least:
-                return piece
+            if other is not None and self.fill[other] < self.fill[bin_] + length - least:
+                return length, other
         return None
 
     def _improve(self, bin_: int) -> bool:
         """Fill ``bin_`` further by the best of a move, a one-for-one or a two-for-one exchange."""
         gap = self.size - self.fill[bin_]
-        of: dict[int, list[int]] = {}
-        for p in sorted(self.bins[bin_], key=self.lengths.__getitem__):
-            of.setdefault(self.lengths[p], []).append(p)
         # An exchange changes fills by sizes alone, so what is given is tried once for each size.
-        held = [p for equal in of.values() for p in equal[:2]]
+        held = [length for length, same in sorted(self.bins[bin_].items()) for _ in same[:2]]
         tried = set()
-        best: tuple[int, int, tuple] | None = None
-        for given in chain([()], ((p,) for p in held), combinations(held, 2)):
-            size = sum(self.lengths[p] for p in given)
+        best: tuple[int, int, int, tuple] | None = None
+        for given in chain([()], ((length,) for length in held), combinations(held, 2)):
+            size = sum(given)
             if size in tried:
                 continue
             tried.add(size)
-            piece = self._candidate(bin_, size, size + gap)
-            if piece is not None and (best is None or self.lengths[piece] - size > best[0]):
-                best = (self.lengths[piece] - size, piece, given)
+            found = self._candidate(bin_, size, size + gap)
+            if found is not None and (best is None or found[0] - size > best[0]):
+                best = (found[0] - size, *found, given)
                 if best[0] == gap:
                     break
         if best is None:
             return False
-        _, piece, given = best
-        other = self.home[piece]
-        self._shift(piece, bin_)
-        for p in given:
-            self._shift(p, other)
-        for done in (bin_, other):
-            if self.fill[done] == self.size:
-                for p in self.bins[done]:
-                    at = bisect_left(self.loose, (self.lengths[p], p))
-                    del self.loose[at]
-            elif not self.fill[done]:
-                del self.bins[done], self.fill[done]
+        _, length, other, given = best
+        self._shift(length, other, bin_)
+        for back in given:
+            self._shift(back, bin_, other)
+        self._offer(bin_)
+        self._offer(other)
         return True
 
     def run(self) -> list[list[int]]:
@@ -211,7 +193,7 @@ class LocalSearch:
             for bin_ in sorted((b for b in self.fill if self.fill[b] < self.size), key=lambda b: -self.fill[b]):
                 while bin_ in self.fill and self.fill[bin_] < self.size and self._improve(bin_):
                     changed = True
-        return [sorted(held) for held in self.bins.values()]
+        return [sorted(chain(*held.values())) for held in self.bins.values()]
 
 
 def pack_group(lengths: list[int], size: int = SEQUENCE) -> list[list[int]]:
@@ -241,7 +223,7 @@ def pack_documents(
     short = cut_up.where(F.col("length") < size)
     groups = max(1, round(short.count() / group_pieces))
 
-    def packed(group: pa.Table) -> pa.Table:
+    def pack(group: pa.Table) -> pa.Table:
         group = group.drop(["group"]).sort_by("row")
         lengths, rows = group["length"].to_numpy(), group["row"].to_numpy()
         ids, offsets = np.zeros(len(rows), dtype=np.int64), np.zeros(len(rows), dtype=np.int64)
@@ -252,7 +234,7 @@ def pack_documents(
 
     spread = short.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
     kind = StructType([*short.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    some = spread.groupBy("group").applyInArrow(packed, kind)
+    some = spread.groupBy("group").applyInArrow(pack, kind)
     full = cut_up.where(F.col("length") == size)
     full = full.withColumn("sequence_id", F.col("row")).withColumn("offset", F.lit(0).cast("long"))
     return full.unionByName(some).drop("row")

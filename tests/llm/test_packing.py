@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from basketlens.llm.packing import Encoder, LocalSearch, best_fit, pack_documents, pack_group
+from basketlens.llm.packing import LocalSearch, pack_documents, pack_group
 
 from .helpers import SCHEMA, odd_rows
 
@@ -47,29 +48,61 @@ def test_pieces_hold_the_tokenizers_ids_and_fit(spark):
         assert at <= 1024
 
 
-def test_lookup_by_words_gives_the_tokenizers_ids():
-    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    encoder, rng = Encoder(FOLDER), random.Random(2)
-    alphabet = [" ", " ", "  ", "\n", "\t", " ", "\x1c", "\x85", "'s", "'", "a", "Be", "é", "日", "12", "...", "$", "\U0001f600", "<|endoftext|>"]
-    for _ in range(3000):
-        text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 25)))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+def fewest_bins(lengths: list[int], size: int) -> int:
+    """The optimum by trying every place for every piece, longest first."""
+    best = len(lengths)
+
+    def place(left: list[int], rooms: tuple[int, ...]) -> None:
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if not left:
+            best = len(rooms)
+            return
+        for room in set(rooms):
+            if room >= left[0]:
+                rest = list(rooms)
+                rest.remove(room)
+                place(left[1:], tuple(sorted([*rest, room - left[0]])))
+        place(left[1:], tuple(sorted([*rooms, size - left[0]])))
 
+    place(sorted(lengths, reverse=True), ())
+    return best
 
-def test_local_search_saves_bins_and_loses_no_piece():
+
+def test_search_reaches_the_optimum_of_small_cases():
     rng = random.Random(4)
-    saved = 0
-    for _ in range(60):
-        lengths = [rng.randint(1, 100) for _ in range(rng.randint(1, 60))]
+    above = 0
+    for _ in range(300):
+        lengths = [rng.randint(5, 70) for _ in range(rng.randint(1, 10))]
         bins = pack_group(lengths, 100)
         assert sorted(p for held in bins for p in held) == list(range(len(lengths)))
         assert all(0 < sum(lengths[p] for p in held) <= 100 for held in bins)
-        start = len(best_fit(lengths, 100))
-        assert len(bins) <= start
-        saved += start - len(bins)
-    # Two bins instead of three: 50 and 50, then 40, 30 and 30, from a poor start.
-    assert len(pack_group([44, 24, 24, 22, 21, 17, 8, 8, 6, 6, 10, 10], 100)) == 2
-    assert saved >= 0
+        above += len(bins) - fewest_bins(lengths, 100)
+    assert above <= 3
+
+
+def test_search_saves_bins_from_a_poor_start():
+    rng = random.Random(5)
+    lengths = [rng.randint(1, 60) for _ in range(400)]
+    bins, fill = [[]], 0
+    for piece, length in enumerate(lengths):
+        if fill + length > 100:
+            bins.append([])
+            fill = 0
+        bins[-1].append(piece)
+        fill += length
+    searched = LocalSearch(lengths, bins, 100).run()
+    assert len(searched) < len(bins)
+    assert len(searched) <= -(-sum(lengths) // 100) + 1
+
+
+def test_pieces_over_half_a_sequence_take_a_bin_each_without_a_long_search():
+    rng = random.Random(6)
+    lengths = [rng.randint(513, 1023) for _ in range(20_000)]
+    start = time.process_time()
+    assert len(pack_group(lengths)) == len(lengths)
+    assert time.process_time() - start < 60
 
 
 def test_two_long_pieces_are_exchanged_beside_many_short_ones():
