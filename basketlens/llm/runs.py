@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.llm.contamination import contamination
 from basketlens.llm.exact import exact_duplicates
@@ -19,7 +20,9 @@ from basketlens.llm.quality import score_quality
 from basketlens.llm.repeats import remove_repeats
 from basketlens.llm.shards import shard_documents
 from basketlens.llm.simhash import near_duplicates
+from basketlens.llm.tokenfiles import read_token_files, write_token_files
 from basketlens.llm.urls import judge_urls
+from basketlens.plans.storage import job_dir
 from basketlens.sources.tables import table_path
 
 # The rules that pages are judged by: host, path and verdict.
@@ -72,3 +75,10 @@ def run_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokenizer's folder comes from the environment variable ``TOKENIZER_DIR``."""
     return pack_documents(_table(spark, sf_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def run_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token files, read them back, and give each one's place and checksum."""
+    path = job_dir(spark, "token-files")
+    write_token_files(_table(spark, sf_dir, "documents"), path, os.environ["TOKENIZER_DIR"])
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
