@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.llm.alignment import align_tokenizers
 from basketlens.llm.contamination import contamination
 from basketlens.llm.exact import exact_duplicates
 from basketlens.llm.language import identify_languages
@@ -82,3 +83,10 @@ def run_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = job_dir(spark, "token-files")
     write_token_files(_table(spark, sf_dir, "documents"), path, os.environ["TOKENIZER_DIR"])
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align two tokenizers over all documents, and give a digest of each one's groups in their place."""
+    found = align_tokenizers(_table(spark, sf_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups", "row")

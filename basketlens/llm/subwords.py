@@ -12,6 +12,7 @@ import json
 import os
 import re
 import struct
+from collections.abc import Iterable
 from functools import lru_cache
 
 import sentencepiece
@@ -44,12 +45,12 @@ def byte_table() -> dict[str, int]:
 
 
 class WordMemory:
-    """Joins the ids of words; subclasses say how a new word is encoded."""
+    """Joins the ids of words; subclasses say how new words are encoded."""
 
     def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
 
-    def encode_word(self, word: str) -> bytes:
+    def encode_new(self, words: list[str]) -> Iterable[bytes]:
         raise NotImplementedError
 
     def encode_words(self, words: list[str]) -> bytes:
@@ -58,13 +59,11 @@ class WordMemory:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
                 found = [None] * len(words)
-            for at, ids in enumerate(found):
-                if ids is None:
-                    word = words[at]
-                    ids = self.known.get(word)
-                    if ids is None:
-                        ids = self.known[word] = self.encode_word(word)
-                    found[at] = ids
+            unknown = [at for at, ids in enumerate(found) if ids is None]
+            new = list({words[at]: None for at in unknown})
+            self.known.update(zip(new, self.encode_new(new)))
+            for at in unknown:
+                found[at] = self.known[words[at]]
         return b"".join(found)
 
 
@@ -93,10 +92,12 @@ class ByteEncoder(WordMemory):
             "byte-bpe", pat_str=self.PATTERN, mergeable_ranks=self.ranks, special_tokens=self.SPECIAL if special else {}
         )
 
-    def encode_word(self, word: str) -> bytes:
-        if len(word) >= self.ENDLESS:
-            return self.encode_whole(" " + word)
-        return packed(self.encoding.encode_ordinary(" " + word))
+    def encode_new(self, words: list[str]) -> Iterable[bytes]:
+        for word in words:
+            if len(word) >= self.ENDLESS:
+                yield self.encode_whole(" " + word)
+            else:
+                yield packed(self.encoding.encode_ordinary(" " + word))
 
     def encode_whole(self, text: str) -> bytes:
         if self.ENDLESS_SPACE.search(text):
@@ -129,10 +130,11 @@ class PieceEncoder(WordMemory):
     def __init__(self, folder: str):
         super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-        self.known[""] = packed([self.model.piece_to_id(self.BLANK)])
+        self.blank = self.model.piece_to_id(self.BLANK)
 
-    def encode_word(self, word: str) -> bytes:
-        return packed(self.model.encode(word, num_threads=1)) if word else packed([self.model.piece_to_id(self.BLANK)])
+    def encode_new(self, words: list[str]) -> Iterable[bytes]:
+        # The model gives an empty text no piece, but here a blank stands before it.
+        return (packed(ids or [self.blank]) for ids in self.model.encode(words, num_threads=1))
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -182,11 +184,13 @@ class WordEncoder(WordMemory):
                 ranks[bytes(byte[c] for c in token.removesuffix(self.END)) + b"\0" * ends] = at
         self.encoding = tiktoken.Encoding("word-bpe", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
-    def encode_word(self, word: str) -> bytes:
-        if self.PLAIN.fullmatch(word) and not any(token in word for token in self.special):
-            parts = self.PART.findall(word.lower())
-            return packed(self.encoding.encode_ordinary("".join(part + "\0" for part in parts)))
-        return packed(self.slow.encode(word, add_special_tokens=False).ids)
+    def encode_new(self, words: list[str]) -> Iterable[bytes]:
+        for word in words:
+            if self.PLAIN.fullmatch(word) and not any(token in word for token in self.special):
+                parts = self.PART.findall(word.lower())
+                yield packed(self.encoding.encode_ordinary("".join(part + "\0" for part in parts)))
+            else:
+                yield packed(self.slow.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         return self.encode_words(text.split(" "))
