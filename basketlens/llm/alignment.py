@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.columns import stored
-from basketlens.llm.subwords import ByteEncoder, PieceEncoder, loaded
+from basketlens.llm.subwords import ByteEncoder, PieceEncoder, loaded, narrow
 
 # Pairs whose counts every task holds, at 16 bytes each.
 KNOWN = 2_000_000
@@ -68,7 +68,7 @@ class Vocabularies:
         self.b_sizes = np.array([len(token) for token in self.b_bytes])
 
     def tokens(self, text: str | None) -> tuple[bytes, bytes]:
-        """Ids of the text after a blank; none where either side's bytes do not join to it."""
+        """Ids (16-bit) of the text after a blank; none where either side's bytes do not join to it."""
         if text:
             a, b = self.a.encode(" " + text), self.b.encode(text)
             whole = (" " + text).encode()
@@ -77,7 +77,7 @@ class Vocabularies:
                 for table, ids in ((self.a_bytes, a), (self.b_bytes, b))
             )
             if all(part == whole for part in joined):
-                return a, b
+                return narrow(a), narrow(b)
         return b"", b""
 
 
@@ -85,8 +85,8 @@ class Block:
     """Several documents' tokens in one row of bytes; groups and links never cross documents."""
 
     def __init__(self, vocabularies: Vocabularies, a: list[bytes], b: list[bytes]):
-        self.a, self.b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in (a, b))
-        self.n_a, self.n_b = (np.array([len(ids) // 4 for ids in side], dtype=np.int64) for side in (a, b))
+        self.a, self.b = (np.frombuffer(b"".join(side), "<u2").astype(np.int64) for side in (a, b))
+        self.n_a, self.n_b = (np.array([len(ids) // 2 for ids in side], dtype=np.int64) for side in (a, b))
         self.sizes = vocabularies.a_sizes[self.a], vocabularies.b_sizes[self.b]
         self.n_pairs = len(vocabularies.a_sizes) * len(vocabularies.b_sizes)
         a_at, b_at = links_of(*self.sizes)
@@ -131,7 +131,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
             for name, value in zip(batch.schema.names, row):
                 held.setdefault(name, []).append(value)
-            size += (len(held["a"][-1]) + len(held["b"][-1])) // 4
+            size += (len(held["a"][-1]) + len(held["b"][-1])) // 2
             if size >= BLOCK:
                 yield held
                 held, size = {}, 0

@@ -15,6 +15,7 @@ import struct
 from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
@@ -28,6 +29,19 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def narrow(ids: bytes) -> bytes:
+    """The same ids as 16-bit numbers, for vocabularies of at most 65,536."""
+    return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+
+
+def cut_up(ids: list[int], starts: np.ndarray) -> list[bytes]:
+    """The ids of each word; ``starts`` says which tokens begin one."""
+    found = np.array(ids, dtype="<u4")
+    whole = found.tobytes()
+    at = [*(4 * np.flatnonzero(starts[found])).tolist(), len(whole)]
+    return [whole[a:b] for a, b in zip(at, at[1:])]
+
+
 @lru_cache(maxsize=None)
 def loaded(kind: type, folder: str, *options):
     """The encoder of a class and folder; one Python worker loads it once for all of its tasks."""
@@ -91,13 +105,14 @@ class ByteEncoder(WordMemory):
         self.encoding = tiktoken.Encoding(
             "byte-bpe", pat_str=self.PATTERN, mergeable_ranks=self.ranks, special_tokens=self.SPECIAL if special else {}
         )
+        self.starts = np.array([token.startswith(b" ") for token in self.token_bytes()])
 
     def encode_new(self, words: list[str]) -> Iterable[bytes]:
-        for word in words:
-            if len(word) >= self.ENDLESS:
-                yield self.encode_whole(" " + word)
-            else:
-                yield packed(self.encoding.encode_ordinary(" " + word))
+        joined = "".join(" " + word for word in words)
+        if len(joined) >= self.ENDLESS or any(not word or word[-1].isspace() for word in words):
+            return [self.encode_whole(" " + word) for word in words]
+        # In one call for all words: only a word's first token starts with a blank.
+        return cut_up(self.encoding.encode_ordinary(joined), self.starts)
 
     def encode_whole(self, text: str) -> bytes:
         if self.ENDLESS_SPACE.search(text):
@@ -166,8 +181,10 @@ class WordEncoder(WordMemory):
     """
 
     PLAIN = re.compile(r"[\t\n\r !-~À-ÿ]*")
-    PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+    PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\s\x01a-z0-9ß-öø-ÿ]+")
     END = "</w>"
+    # Plain words hold no such character.
+    MARK = "\x01"
 
     def __init__(self, folder: str):
         super().__init__()
@@ -182,15 +199,21 @@ class WordEncoder(WordMemory):
             if token not in self.special:
                 ends = token.endswith(self.END)
                 ranks[bytes(byte[c] for c in token.removesuffix(self.END)) + b"\0" * ends] = at
-        self.encoding = tiktoken.Encoding("word-bpe", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("word-bpe", pat_str=r"\x01|[^\s\x00\x01]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.starts = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.starts[ranks[self.MARK.encode()]] = True
 
     def encode_new(self, words: list[str]) -> Iterable[bytes]:
-        for word in words:
-            if self.PLAIN.fullmatch(word) and not any(token in word for token in self.special):
-                parts = self.PART.findall(word.lower())
-                yield packed(self.encoding.encode_ordinary("".join(part + "\0" for part in parts)))
-            else:
-                yield packed(self.slow.encode(word, add_special_tokens=False).ids)
+        if not all(map(self.PLAIN.fullmatch, words)) or any(token in word for token in self.special for word in words):
+            return [self.encode_other(word) for word in words]
+        # In one call for all words, each of them opened by a mark of its own.
+        marked = self.PART.sub("\\g<0>\0", "".join(self.MARK + word for word in words).lower())
+        return [own[4:] for own in cut_up(self.encoding.encode_ordinary(marked), self.starts)]
+
+    def encode_other(self, word: str) -> bytes:
+        if self.PLAIN.fullmatch(word) and not any(token in word for token in self.special):
+            return packed(self.encoding.encode_ordinary(self.PART.sub("\\g<0>\0", word.lower())))
+        return packed(self.slow.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         return self.encode_words(text.split(" "))

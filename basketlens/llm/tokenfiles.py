@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.columns import stored
 from basketlens.llm.rans import Coded, FrequencyTable, decode, encode
-from basketlens.llm.subwords import WordEncoder, loaded, packed
+from basketlens.llm.subwords import WordEncoder, loaded, narrow, packed
 
 END_ID = 2
 # Tokens after which a block is closed; a longer document has a block of its own size.
@@ -40,14 +40,14 @@ DOCUMENTS = "doc_id long, part int, start long, n_tokens long, ids binary"
 
 
 def _tokenized(docs: DataFrame, tokenizer_dir: str, end_id: int) -> DataFrame:
-    """doc_id, row and ids (32-bit little-endian, end token included) of every document, stored."""
+    """doc_id, row and ids (16-bit little-endian, end token included) of every document, stored."""
     end = packed([end_id])
 
     @F.arrow_udf("binary")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = loaded(WordEncoder, tokenizer_dir)
         for batch in batches:
-            yield pa.array([encoder.encode(text.as_py() or "") + end for text in batch], pa.binary())
+            yield pa.array([narrow(encoder.encode(text.as_py() or "") + end) for text in batch], pa.binary())
 
     found = docs.select("doc_id", ids_of(F.col("text")).alias("ids"))
     return stored(found.withColumn("row", F.monotonically_increasing_id()), "token-ids", "zstd")
@@ -57,7 +57,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each token occurs in a task's documents."""
     counts = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
+        ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2")
         new = np.bincount(ids, minlength=len(counts))
         new[: len(counts)] += counts
         counts = new
@@ -88,15 +88,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str, end_id: in
 
         def close() -> pa.RecordBatch:
             nonlocal number, start
-            whole = b"".join(held)
-            done = encode(np.frombuffer(whole, "<u4"), shared.value)
+            ids = np.frombuffer(b"".join(held), "<u2")
+            done = encode(ids, shared.value)
             row = {
-                "part": part, "block": number, "start": start, "n_tokens": len(whole) // 4,
-                "doc_ids": doc_ids[:], "lengths": [len(own) // 4 for own in held], "words": done.words,
+                "part": part, "block": number, "start": start, "n_tokens": len(ids),
+                "doc_ids": doc_ids[:], "lengths": [len(own) // 2 for own in held], "words": done.words,
                 "checkpoints": [dict(zip(("token", "word", "states"), c)) for c in done.checkpoints],
-                "ids_crc32": zlib.crc32(whole),
+                "ids_crc32": zlib.crc32(ids.astype("<u4")),
             }
-            number, start = number + 1, start + len(whole) // 4
+            number, start = number + 1, start + len(ids)
             doc_ids.clear()
             held.clear()
             return pa.RecordBatch.from_pylist([row], schema=KIND)
@@ -106,7 +106,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str, end_id: in
             for doc_id, own in zip(*(column.to_pylist() for column in batch.columns)):
                 doc_ids.append(doc_id)
                 held.append(own)
-                size += len(own) // 4
+                size += len(own) // 2
                 if size >= block:
                     yield close()
                     size = 0
