@@ -82,6 +82,26 @@ def video_traffic_by_hour(log: DataFrame) -> DataFrame:
     )
 
 
+def video_traffic_anomalies(log: DataFrame, limit: float = 4.0) -> DataFrame:
+    """Hours of a date with far more or fewer video requests than usual for that hour of day.
+
+    Usual is the median over all dates with requests, an hour without any counting
+    as 0. An hour is reported when its distance from that is over ``limit`` times the
+    median distance. Requests are counted first; what follows has 24 rows for each date.
+    """
+    hour = F.when(is_valid_time(F.col("log_time")), F.substring("log_time", 1, 2))
+    timed = _video_rows(log).select("log_date", hour.alias("hour")).dropna()
+    counts = timed.groupBy("log_date", "hour").agg(F.count(F.lit(1)).alias("n"))
+    hours = F.explode(F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.lpad(h.cast("string"), 2, "0")))
+    grid = counts.select("log_date").distinct().withColumn("hour", hours).join(counts, ["log_date", "hour"], "left")
+    each = Window.partitionBy("hour")
+    judged = grid.select("log_date", "hour", F.coalesce("n", F.lit(0)).alias("request_count"))
+    judged = judged.withColumn("usual_count", F.median("request_count").over(each))
+    distance = F.abs(F.col("request_count") - F.col("usual_count"))
+    judged = judged.withColumn("deviation", F.median(distance).over(each))
+    return judged.where(distance > limit * F.col("deviation"))
+
+
 def malformed_log_lines(parsed: DataFrame) -> DataFrame:
     """Lines of ``parse_access_log`` output that are not well formed, unchanged."""
     return parsed.where(~F.col("well_formed")).select("line")
@@ -185,3 +205,21 @@ FROM p WHERE video_id IS NOT NULL
 GROUP BY video_id HAVING sum(traffic) IS NOT NULL
 ORDER BY total_traffic DESC, video_id ASC LIMIT 10
 """
+
+VIDEO_TRAFFIC_ANOMALIES_SQL = f"""
+WITH p AS ({PARSED_LOG_SQL}),
+v AS (
+  SELECT log_date, substr(log_time, 1, 2) AS hour FROM p
+  WHERE video_id IS NOT NULL AND log_date IS NOT NULL
+    AND regexp_full_match(log_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+), g AS (
+  SELECT d.log_date, h.hour, (SELECT count(*) FROM v WHERE v.log_date = d.log_date AND v.hour = h.hour) AS request_count
+  FROM (SELECT DISTINCT log_date FROM v) d, (SELECT format('{{:02d}}', range) AS hour FROM range(24)) h
+), u AS (SELECT hour, median(request_count) AS usual_count FROM g GROUP BY hour),
+m AS (
+  SELECT hour, any_value(usual_count) AS usual_count, median(abs(request_count - usual_count)) AS deviation
+  FROM g JOIN u USING (hour) GROUP BY hour
+)
+SELECT log_date, hour, request_count, usual_count, deviation
+FROM g JOIN m USING (hour) WHERE abs(request_count - usual_count) > 4 * deviation
+"""

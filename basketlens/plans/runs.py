@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import (
     activity,
+    audiences,
     baskets,
     funnel,
     graph,
+    journeys,
     models,
     profiles,
     purchases,
@@ -304,6 +306,34 @@ def run_purchase_propensity(spark, sf_dir):
     return models.purchase_propensity(events_of(spark, sf_dir))
 
 
+def run_rolling_active_users(spark, sf_dir):
+    return audiences.rolling_active_users(events_of(spark, sf_dir))
+
+
+def run_activity_cube(spark, sf_dir):
+    return audiences.activity_cube(events_of(spark, sf_dir))
+
+
+def run_category_audience_overlap(spark, sf_dir):
+    return audiences.category_audience_overlap(events_of(spark, sf_dir))
+
+
+def run_purchase_attribution(spark, sf_dir):
+    return journeys.purchase_attribution(events_of(spark, sf_dir))
+
+
+def run_time_to_next_purchase(spark, sf_dir):
+    return journeys.time_to_next_purchase(events_of(spark, sf_dir))
+
+
+def run_purchase_path_patterns(spark, sf_dir):
+    return journeys.purchase_path_patterns(events_of(spark, sf_dir))
+
+
+def run_similar_items(spark, sf_dir):
+    return baskets.similar_items(events_of(spark, sf_dir))
+
+
 # Access log analyses.
 
 def run_read_access_log(spark, sf_dir):
@@ -330,6 +360,10 @@ def run_video_traffic_by_hour(spark, sf_dir):
     return videos.video_traffic_by_hour(parsed_log_of(spark, sf_dir))
 
 
+def run_video_traffic_anomalies(spark, sf_dir):
+    return videos.video_traffic_anomalies(parsed_log_of(spark, sf_dir))
+
+
 def run_approx_video_unique_visitors(spark, sf_dir):
     return sketches.approx_video_unique_visitors(parsed_log_of(spark, sf_dir))
 

@@ -193,6 +193,36 @@ def streaming_daily_active_users(
     )
 
 
+def streaming_cart_reminders(
+    spark, source_dir, work_dir, wait_seconds=86400, processing_time=None, files_per_batch=FILES_PER_BATCH
+) -> DataFrame:
+    """Items put in the basket and not bought within ``wait_seconds``: user_id, item_id, cart_time.
+
+    The stream keeps the cart and purchase times of each user and item, by slices of
+    ``wait_seconds``, so a hot pair has no endless list. A purchase belongs to its own
+    slice and the one before, whose carts it can still answer. Whenever a slice
+    changes, its reminders are written anew, so a late purchase withdraws one.
+    """
+    ts, action = F.col("timestamp"), F.col("action")
+    named = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    own = F.floor(ts / wait_seconds)
+    slices = F.when(action == "buy", F.array(own, own - 1)).otherwise(F.array(own))
+    times = lambda of: F.collect_set(F.when(action == of, ts))
+    agg = (
+        event_stream(spark, source_dir, files_per_batch)
+        .where(named & usable(ts) & action.isin("cart", "buy"))
+        .withColumn("slice", F.explode(slices))
+        .groupBy("user_id", "item_id", "slice")
+        .agg(times("cart").alias("carts"), times("buy").alias("buys"))
+        .where(F.size("carts") > 0)
+    )
+    answered = lambda cart: F.exists("buys", lambda buy: buy.between(cart, cart + wait_seconds))
+    reminders = agg.select("user_id", "item_id", "slice", F.filter("carts", lambda cart: ~answered(cart)).alias("open"))
+    sink = _updating_aggregate(reminders, work_dir, "cart_reminders", processing_time)
+    latest = latest_rows(spark.read.parquet(sink), ["user_id", "item_id", "slice"])
+    return latest.select("user_id", "item_id", F.explode("open").alias("cart_time"))
+
+
 def streaming_behavior_ingest(
     spark, source_dir, work_dir, processing_time=None, files_per_batch=FILES_PER_BATCH
 ) -> DataFrame:
@@ -243,3 +273,14 @@ GROUP BY 1
 STREAMING_DEDUP_EVENTS_SQL = """
 SELECT DISTINCT user_id, item_id, action, "timestamp", category FROM user_behavior
 """
+
+STREAMING_CART_REMINDERS_SQL = """
+WITH e AS (
+  SELECT * FROM user_behavior
+  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND "timestamp" BETWEEN -62135596800 AND 253402300799
+)
+SELECT DISTINCT user_id, item_id, "timestamp" AS cart_time FROM e c
+WHERE action = 'cart' AND NOT EXISTS (
+  SELECT 1 FROM e b WHERE b.action = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id
+   AND b."timestamp" BETWEEN c."timestamp" AND c."timestamp" + 86400)
+"""

@@ -5,7 +5,19 @@ from __future__ import annotations
 import pytest
 
 from basketlens.functions.schema import EVENT_SCHEMA
-from basketlens.operators import activity, baskets, funnel, profiles, purchases, quality, retention, sessions, shopping
+from basketlens.operators import (
+    activity,
+    audiences,
+    baskets,
+    funnel,
+    journeys,
+    profiles,
+    purchases,
+    quality,
+    retention,
+    sessions,
+    shopping,
+)
 from basketlens.sources.tables import read_events, table_path
 from conftest import assert_same_rows, data_dir, duck
 
@@ -101,6 +113,12 @@ MORE_CASES = {
     "burst_accounts": (shopping.burst_accounts, shopping.BURST_ACCOUNTS_SQL),
     "daily_retention_by_category": (retention.daily_retention_by_category, retention.DAILY_RETENTION_BY_CATEGORY_SQL),
     "clean_events": (lambda e: quality.clean_events(quality.repaired_events(e)), quality.CLEAN_EVENTS_SQL),
+    "similar_items": (baskets.similar_items, baskets.SIMILAR_ITEMS_SQL),
+    "rolling_active_users": (audiences.rolling_active_users, audiences.ROLLING_ACTIVE_USERS_SQL),
+    "activity_cube": (audiences.activity_cube, audiences.ACTIVITY_CUBE_SQL),
+    "category_audience_overlap": (audiences.category_audience_overlap, audiences.CATEGORY_AUDIENCE_OVERLAP_SQL),
+    "purchase_attribution": (journeys.purchase_attribution, journeys.PURCHASE_ATTRIBUTION_SQL),
+    "time_to_next_purchase": (journeys.time_to_next_purchase, journeys.TIME_TO_NEXT_PURCHASE_SQL),
     "co_purchase_rules": (baskets.co_purchase_rules, baskets.CO_PURCHASE_RULES_SQL),
 }
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.functions.schema import EVENT_SCHEMA
 from basketlens.operators import activity, sessions
 from basketlens.sources.access_log import parse_access_log
 from basketlens.sources.behavior_csv import parse_behavior_lines
@@ -16,7 +17,7 @@ from basketlens.operators import videos
 from basketlens.plans.jobs import is_loadable
 from basketlens.streaming import jobs
 from basketlens.streaming.sinks import compact_versions, latest_rows, versions_since
-from conftest import data_dir
+from conftest import assert_same_rows, data_dir, duck
 
 SF = data_dir("sf0.01")
 
@@ -137,3 +138,18 @@ def test_running_stream_picks_up_new_files(spark, events, scratch_dir):
     finally:
         for query in spark.streams.active:
             query.stop()
+
+
+def test_cart_reminders_across_restart(spark, events, scratch_dir):
+    got = run_in_two_waves(spark, events, jobs.streaming_cart_reminders, scratch_dir)
+    assert_same_rows(got, duck(SF), jobs.STREAMING_CART_REMINDERS_SQL)
+
+
+def test_late_purchase_withdraws_a_reminder(spark, scratch_dir):
+    source, work = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "work")
+    waves = [[("u", "i", "cart", 100_000, "c"), ("u", "j", "cart", 100_000, "c")], [("u", "i", "buy", 186_400, "c")]]
+    left = []
+    for number, rows in enumerate(waves):
+        spark.createDataFrame(rows, EVENT_SCHEMA).write.mode("append").parquet(source)
+        left.append(sorted(r.item_id for r in jobs.streaming_cart_reminders(spark, source, work).collect()))
+    assert left == [["i", "j"], ["j"]]
