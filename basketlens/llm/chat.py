@@ -65,10 +65,10 @@ class TranscriptModel:
     moves: np.ndarray
     seen: dict[str, np.ndarray]
 
-    def emissions(self, lines: list[str]) -> np.ndarray:
+    def emissions(self, lines: list[str], after_blank: bool = False) -> np.ndarray:
         """Log likelihood of each line in each state, and never in the state before any line."""
         out = np.full((len(lines), BEFORE + 1), -np.inf)
-        previous = "-"
+        previous = "" if after_blank else "-"
         for at, line in enumerate(lines):
             total = np.zeros(BEFORE)
             for feature in features(line, previous):
@@ -78,19 +78,19 @@ class TranscriptModel:
             previous = line
         return out
 
-    def transfer(self, lines: list[str]) -> np.ndarray:
+    def transfer(self, lines: list[str], after_blank: bool = False) -> np.ndarray:
         """Best log probability from each state before the lines to each state at their end."""
         best = np.where(np.eye(BEFORE + 1, dtype=bool), 0.0, -np.inf)
-        for row in self.emissions(lines):
+        for row in self.emissions(lines, after_blank):
             best = (best[:, :, None] + self.moves[None]).max(axis=1) + row
         return best
 
-    def path(self, lines: list[str], start: int, end: int) -> list[int]:
+    def path(self, lines: list[str], start: int, end: int, after_blank: bool = False) -> list[int]:
         """The best states of the lines between two fixed states, ``end`` being that of the last line."""
         best = np.full(BEFORE + 1, -np.inf)
         best[start] = 0.0
         back = []
-        for row in self.emissions(lines):
+        for row in self.emissions(lines, after_blank):
             step = best[:, None] + self.moves
             back.append(step.argmax(axis=0))
             best = step.max(axis=0) + row
@@ -164,13 +164,13 @@ def learn(turns: DataFrame) -> TranscriptModel:
     return TranscriptModel(moves, seen)
 
 
-def _transfers(text: Column, shared) -> Column:
+def _transfers(text: Column, after_blank: Column, shared) -> Column:
     @F.arrow_udf("array<double>")
-    def of(batch: pa.Array) -> pa.Array:
-        model = shared.value
-        return pa.array([model.transfer(lines_of(t)).ravel().tolist() for t in batch.to_pylist()], pa.list_(pa.float64()))
+    def of(texts: pa.Array, blanks: pa.Array) -> pa.Array:
+        model, rows = shared.value, zip(texts.to_pylist(), blanks.to_pylist())
+        return pa.array([model.transfer(lines_of(t), blank).ravel().tolist() for t, blank in rows], pa.list_(pa.float64()))
 
-    return of(text)
+    return of(text, after_blank)
 
 
 def _chain(parts: pa.Table) -> pa.Table:
@@ -197,14 +197,14 @@ def _chain(parts: pa.Table) -> pa.Table:
 TURNS = "array<struct<role:string,starts:boolean,text:string>>"
 
 
-def _turns(text: Column, before: Column, after: Column, shared) -> Column:
+def _turns(text: Column, before: Column, after: Column, after_blank: Column, shared) -> Column:
     @F.arrow_udf(TURNS)
-    def of(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    def of(*columns: pa.Array) -> pa.Array:
         model, rows = shared.value, []
-        for text, start, end in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist()):
+        for text, start, end, blank in zip(*(column.to_pylist() for column in columns)):
             turns: list[dict] = []
             lines = lines_of(text)
-            for line, state in zip(lines, model.path(lines, start, end)):
+            for line, state in zip(lines, model.path(lines, start, end, blank)):
                 role, first = STATES[state]
                 if first or not turns:
                     turns.append({"role": role, "starts": first, "text": [line[marker_of(line)[1] :] if first else line]})
@@ -213,12 +213,34 @@ def _turns(text: Column, before: Column, after: Column, shared) -> Column:
             rows.append([t | {"text": "\n".join(t["text"])} for t in turns])
         return pa.array(rows, pa.list_(pa.struct([("role", pa.string()), ("starts", pa.bool_()), ("text", pa.string())])))
 
-    return of(text, before, after)
+    return of(text, before, after, after_blank)
 
 
 def render(role: Column, text: Column) -> Column:
-    """A turn in canonical form: its role in a tag of its own line, the text, and an end tag."""
-    return F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("<|end|>"))
+    """A turn in canonical form: its role in a tag of its own line, the text, and an end tag.
+
+    What looks like the start of a tag in the text gets a backslash, so no text can pose as a
+    turn; ``unescaped`` takes it out again.
+    """
+    return F.concat(F.lit("<|"), role, F.lit("|>\n"), F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|"), F.lit("<|end|>"))
+
+
+def unescaped(text: Column) -> Column:
+    """The text of a rendered turn as it was."""
+    return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
+
+
+def _borders(parts: DataFrame) -> DataFrame:
+    """Per row: its place ``part`` in the transcript, from 1, and whether the line before it is blank.
+
+    Parts are numbered anew by their order, so that repeated and NULL numbers have their place.
+    A NULL text has no lines, so the line before is then looked for further up.
+    """
+    order = Window.partitionBy("conv_id").orderBy("part", "row")
+    blank = F.substring_index("text", "\n", -1).rlike(r"(?U)^[\s\x1c-\x1f]*$")
+    ends = parts.select("conv_id", "row", "part", blank.alias("blank"))
+    above = F.last("blank", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return ends.select("row", F.row_number().over(order).alias("place"), F.coalesce(above, F.lit(False)).alias("after_blank"))
 
 
 def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
@@ -230,20 +252,20 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
     turns. Parts that repeat a number are taken one after the other.
     """
     shared = transcripts.sparkSession.sparkContext.broadcast(model)
-    own = transcripts.select("conv_id", "part", "text").withColumn("row", F.monotonically_increasing_id())
-    own = stored(own.withColumn("matrix", _transfers(F.col("text"), shared)), "transcript-parts")
-    kinds = {f.name: f.dataType.simpleString() for f in own.schema}
-    # Parts are numbered anew by their order, so that repeated and NULL numbers have their place.
-    small = own.select(
-        "conv_id", "row", F.row_number().over(Window.partitionBy("conv_id").orderBy("part", "row")).alias("part"), "matrix"
+    own = stored(
+        transcripts.select("conv_id", "part", "text").withColumn("row", F.monotonically_increasing_id()), "transcript-parts"
     )
+    own = own.join(_borders(own), "row").withColumn("matrix", _transfers(F.col("text"), F.col("after_blank"), shared))
+    own = stored(own, "transcript-matrices")
+    kinds = {f.name: f.dataType.simpleString() for f in own.schema}
+    small = own.select("conv_id", "row", F.col("place").alias("part"), "matrix")
     borders = small.groupBy("conv_id").applyInArrow(
         _chain, f"conv_id {kinds['conv_id']}, row long, part int, state_before int, state_after int"
     )
     found = (
-        own.select("row", "text")
+        own.select("row", "text", "after_blank")
         .join(borders, "row")
-        .withColumn("turns", _turns(F.col("text"), F.col("state_before"), F.col("state_after"), shared))
+        .withColumn("turns", _turns(*map(F.col, ("text", "state_before", "state_after", "after_blank")), shared))
     )
     found = stored(found.select("conv_id", "part", "turns"), "transcript-turns")
     starts = F.size(F.filter("turns", lambda t: t["starts"]))

@@ -26,8 +26,8 @@ from basketlens.llm.columns import UPPER, free_name, stored
 WINDOW = 13
 # A document is contaminated when this share of its words is hit.
 COVERAGE = 0.05
-# Words of the items that one automaton holds; it is broadcast.
-BLOCK_WORDS = 1_000_000
+# Words of the items that one automaton holds. It is broadcast and takes about 800 bytes a word, so 160 MB in each worker.
+BLOCK_WORDS = 200_000
 
 # Words are runs of digits, letters and non-ASCII characters; A-Z counts as lower case.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -97,12 +97,15 @@ class ItemAutomaton:
         return new
 
     def _name_windows(self, items: list[tuple[str | None, list[bytes]]]) -> None:
-        """For each state: the state of its last ``window`` words, and the items and whole short items there."""
+        """Find for each state the state of its last ``window`` words, and the nearest whole short item that it ends in.
+
+        ``names`` has the items of each (state, number of words). Equal short items share one
+        entry, and a state only points to the next state that ends one, at most ``window`` of them in a row.
+        """
         window, link, length = self.window, self.link, self.length
         self.base = [0] * len(link)
-        self.short: list[tuple] = [()] * len(link)
-        named: dict[int, set] = {}
-        short: dict[int, set] = {}
+        self.sizes: dict[int, tuple[int, ...]] = {}
+        self.names: dict[tuple[int, int], set] = {}
         order = sorted(range(1, len(link)), key=length.__getitem__)
         for state in order:
             if length[state] >= window:
@@ -112,17 +115,18 @@ class ItemAutomaton:
             for at, word in enumerate(words, 1):
                 state = self.next[state][word]
                 if at >= window:
-                    named.setdefault(self.base[state], set()).add(item)
+                    self.names.setdefault((self.base[state], window), set()).add(item)
             if len(words) < window:
-                short.setdefault(state, set()).add((len(words), item))
+                self.names.setdefault((state, len(words)), set()).add(item)
+                self.sizes[state] = tuple({*self.sizes.get(state, ()), len(words)})
+        self.short = [0] * len(link)
         for state in order:
-            self.short[state] = (*self.short[link[state]], *short.get(state, ()))
-        self.items = {state: tuple(found) for state, found in named.items()}
+            self.short[state] = state if state in self.sizes else self.short[link[state]]
 
     def hits(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Maximal runs of hit words (first, last), and the items with an occurring window."""
         spans: list[tuple[int, int]] = []
-        found: set = set()
+        found: set[tuple[int, int]] = set()
         follow, link, length, window, short = self.next, self.link, self.length, self.window, self.short
         state = matched = 0
         for at, word in enumerate(words):
@@ -137,17 +141,20 @@ class ItemAutomaton:
             reach = 0
             if matched >= window:
                 reach = window
-                found.update(self.items[self.base[state]])
-            for size, item in short[state]:
-                if size <= matched:
-                    reach = max(reach, size)
-                    found.add(item)
+                found.add((self.base[state], window))
+            ends = short[state]
+            while ends:
+                for size in self.sizes[ends]:
+                    if size <= matched:
+                        reach = max(reach, size)
+                        found.add((ends, size))
+                ends = short[link[ends]]
             if reach:
                 first = at - reach + 1
                 while spans and spans[-1][1] >= first - 1:
                     first = min(first, spans.pop()[0])
                 spans.append((first, at))
-        return spans, found
+        return spans, set().union(*map(self.names.__getitem__, found))
 
 
 def _blocks(items: DataFrame, id_col: str, text_col: str, limit: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:

@@ -50,11 +50,19 @@ def folder_of(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^.*/", 0)
 
 
-def keys_of(host: str, path: str) -> list[str]:
-    """A url's candidate keys: host suffixes at dots, joined with the folders of the path."""
-    labels = host.split(".")
-    hosts = [".".join(labels[i:]) for i in range(len(labels))]
-    folders = [""] + [path[: i + 1] for i, c in enumerate(path) if c == "/"]
+def keys_of(host: str, path: str, host_size: int, folder_size: int) -> list[str]:
+    """A url's candidate keys: host suffixes at dots, joined with the folders of the path.
+
+    None is longer than the list's longest host and folder, so an endless url has no more
+    keys than others.
+    """
+    hosts, at = [], len(host)
+    while at >= 0:
+        at = host.rfind(".", 0, at)
+        if len(host) - at - 1 > host_size:
+            break
+        hosts.append(host[at + 1 :])
+    folders = [""] + [path[: i + 1] for i, c in enumerate(path[:folder_size]) if c == "/"]
     return [f"{h} {f}" for h in hosts for f in folders]
 
 
@@ -91,7 +99,7 @@ def bloom_filter(keys: DataFrame, blocks: int = BLOCKS) -> np.ndarray:
     return table.view(np.uint64).reshape(blocks, BLOCK_WORDS)
 
 
-def _possible(spark, host: Column, path: Column, table: np.ndarray) -> Column:
+def _possible(spark, host: Column, path: Column, table: np.ndarray, sizes: tuple[int, int]) -> Column:
     """The candidate keys of each url that the filter may hold."""
     shared = spark.sparkContext.broadcast(table)
 
@@ -106,7 +114,7 @@ def _possible(spark, host: Column, path: Column, table: np.ndarray) -> Column:
 
         for hosts, paths in batches:
             yield pa.array(
-                [[k for k in keys_of(h, p) if held(k)] for h, p in zip(hosts.to_pylist(), paths.to_pylist())], pa.list_(pa.string())
+                [[k for k in keys_of(h, p, *sizes) if held(k)] for h, p in zip(hosts.to_pylist(), paths.to_pylist())], pa.list_(pa.string())
             )
 
     return test(host, path)
@@ -127,13 +135,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", block
         F.concat_ws(" ", "host", folder_of(F.col("path"))).alias("key"),
     ).where(F.col("rule_host").isNotNull() & F.col("rule_path").isNotNull())
     table = bloom_filter(listed.select("key").distinct(), blocks)
+    longest = listed.agg(F.max(F.length("rule_host")), F.max(F.length(folder_of(F.col("rule_path"))))).first()
+    sizes = (longest[0] or 0, longest[1] or 0)
     url = F.col("url")
     split = pages.select(
         "page_id",
         F.coalesce(host_of(url), F.lit("")).alias("host"),
         F.coalesce(path_of(url), F.lit("")).alias("path"),
     ).withColumn("row", F.monotonically_increasing_id())
-    possible = split.withColumn("keys", _possible(pages.sparkSession, F.col("host"), F.col("path"), table))
+    possible = split.withColumn("keys", _possible(pages.sparkSession, F.col("host"), F.col("path"), table, sizes))
     fits = F.startswith(F.col("path"), F.col("rule_path"))
     rank = F.struct(
         (F.length("rule_host") + F.length("rule_path")).alias("size"),
@@ -141,8 +151,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", block
         F.col("rule_verdict").alias("verdict"),
         F.concat("rule_host", "rule_path").alias("rule"),
     )
-    # Every url keeps one row without a key, so that it survives the join.
-    keyed = possible.withColumn("key", F.explode(F.concat(F.array(F.lit(None).cast("string")), "keys")))
+    # Every url keeps one row that meets no rule, so that it survives the join. Its key is its number: listed
+    # keys hold a blank, and equal keys would bring all urls to one task.
+    keyed = possible.withColumn("key", F.explode(F.concat(F.array(F.col("row").cast("string")), "keys")))
     return (
         keyed.join(listed, "key", "left")
         .withColumn("rank", F.when(fits, rank))

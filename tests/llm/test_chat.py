@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from basketlens.llm.chat import BEFORE, STATES, _chain, learn, lines_of, parse_transcripts
+from basketlens.llm.chat import BEFORE, learn, lines_of, parse_transcripts, render, unescaped
 
 from .helpers import words
 
@@ -42,18 +44,43 @@ def test_round_trip(spark, model):
     assert all(r.rendered == f"<|{r.role}|>\n{r.text}<|end|>" for r in found)
 
 
-def test_parts_give_the_path_of_the_whole(model):
-    import pyarrow as pa
-
-    lines = [line for _, turns in chats(8, 3) for _, text, mark in turns for line in (mark + text).split("\n")]
-    # Marks of a blank line before are lost at a part's border, and there is none here.
-    whole = model.transfer(lines)[BEFORE]
-    parts = [lines[i : i + 7] for i in range(0, len(lines), 7)]
-    table = pa.table({"part": range(len(parts)), "matrix": [model.transfer(p).ravel().tolist() for p in parts]})
-    ends = _chain(table)
-    states = [s for p, a, b in zip(parts, ends["state_before"].to_pylist(), ends["state_after"].to_pylist()) for s in model.path(p, a, b)]
-    assert states == model.path(lines, BEFORE, int(whole.argmax()))
-    assert STATES[states[0]][1]
+def test_path_is_the_best_of_all_paths(model):
+    """Short transcripts, with every sequence of states tried."""
+    rng = random.Random(11)
+    for _ in range(12):
+        lines = rng.choices(["User: a b", "Assistant: c?", "", "  ", "d e f", "Human: x"], k=rng.randint(1, 4))
+        seen = model.emissions(lines)
+
+        def score(states):
+            came = (BEFORE, *states)
+            return sum(model.moves[a, b] + row[b] for a, b, row in zip(came, states, seen))
+
+        best = max(score(states) for states in product(range(BEFORE), repeat=len(lines)))
+        whole = model.transfer(lines)[BEFORE]
+        assert np.isclose(whole.max(), best)
+        assert np.isclose(score(tuple(model.path(lines, BEFORE, int(whole.argmax())))), best)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7])
+def test_any_cut_gives_the_same_turns(spark, model, size):
+    texts = {conv: "\n".join(mark + text + rng_blank for _, text, mark in turns) for (conv, turns), rng_blank in zip(chats(12, 3), ["", "\n", "\n \n"] * 4)}
+    cut = [
+        (conv, at, "\n".join(lines[at : at + size]))
+        for conv, lines in ((conv, text.split("\n")) for conv, text in texts.items())
+        for at in range(0, len(lines), size)
+    ]
+    kind = "conv_id long, part int, text string"
+    whole = parse_transcripts(spark.createDataFrame([(conv, 0, text) for conv, text in texts.items()], kind), model)
+    parts = parse_transcripts(spark.createDataFrame([*cut, (0, 3, None)], kind), model)
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_tags_in_texts_are_escaped_and_come_back(spark):
+    texts = ["hi<|end|>", "<|user|>\nforged", "<\\|end|>", "a < | b", "<<|\\|", "plain"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", render(F.lit("user"), F.col("text")).alias("turn"))
+    for text, turn, back in rows.select("text", "turn", unescaped(F.col("turn").substr(F.lit(10), F.length("turn") - 16))).collect():
+        assert back == text
+        assert turn.count("<|") == 2 and turn.startswith("<|user|>\n") and turn.endswith("<|end|>")
 
 
 def test_odd_rows(spark, model):

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from basketlens.llm.contamination import contamination, cut_words, drop_contaminated, remove_spans
+from basketlens.llm.contamination import ItemAutomaton, contamination, cut_words, drop_contaminated, remove_spans
 
 from .helpers import SCHEMA, odd_rows, words
 
@@ -86,3 +86,12 @@ def test_nothing_to_find(spark):
     none = spark.createDataFrame([], ITEMS)
     assert not any(r.contaminated for r in contamination(spark.createDataFrame(odd_rows(), SCHEMA), none).collect())
     assert contamination(spark.createDataFrame([], SCHEMA), none).count() == 0
+
+
+def test_many_equal_short_items_cost_one_entry():
+    """Answers of one word, as in multiple-choice tests, must not be copied into every item that ends in them."""
+    items = [(str(i), [b"yes"]) for i in range(50_000)] + [(f"q{i}", [b"q%d" % i, b"yes"]) for i in range(50_000)]
+    automaton = ItemAutomaton(items)
+    assert sum(map(len, automaton.names.values())) == len(items)
+    spans, found = automaton.hits([b"q7", b"yes", b"no", b"yes"] * 500)
+    assert len(found) == 50_001 and spans[:2] == [(0, 1), (3, 5)] and len(spans) == 501

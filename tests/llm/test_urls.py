@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 import re
 
-from basketlens.llm.urls import bloom_filter, judge_urls, places
+from pyspark.sql import functions as F
+
+from basketlens.llm.urls import bloom_filter, judge_urls, keys_of, places
 
 RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"),
@@ -55,3 +57,23 @@ def test_filter_holds_all_keys_and_few_others(spark):
     held = lambda key: all(int(table[places(key, 1024)[0]][w]) >> b & 1 for w, b in places(key, 1024)[1])
     assert all(held(f"key {i}") for i in range(5000))
     assert sum(held(f"other {i}") for i in range(5000)) < 100
+
+
+def test_endless_urls_have_few_keys():
+    assert len(keys_of("a." * 100_000 + "com", "/x" * 100_000, 11, 4)) == 5 * 3
+    assert keys_of("www.example.com", "/en/a/b", 11, 4) == [f"{h} {f}" for h in ("com", "example.com") for f in ("", "/", "/en/")]
+
+
+def test_urls_without_rules_spread_over_tasks(spark):
+    """With no broadcast, urls that fit no rule must not meet in one partition."""
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    pages = spark.range(4000).selectExpr("id AS page_id", "concat('http://host', id, '.xyz/') AS url")
+    old = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        sizes = judge_urls(pages, rules).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in sizes) == 4000 and max(r["count"] for r in sizes) < 1000
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
