@@ -88,3 +88,12 @@ def test_odd_rows_and_filter(spark):
     assert identify_languages(none).count() == 0
     unlabelled = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert identify_languages(unlabelled).first().lang_pred == "und"
+
+
+def test_texts_in_no_learned_language_are_rejected(spark):
+    rows = [(i, text, lang) for i, text, lang, _ in corpus()] + [(9000, "яблоко груша слива вишня", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = docs.where("doc_id < 9000")
+    assert keep_known_languages(learned).count() == learned.count()
+    gone = {r.doc_id for r in docs.join(keep_known_languages(docs), "doc_id", "left_anti").collect()}
+    assert gone == {9000}
