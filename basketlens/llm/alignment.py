@@ -31,6 +31,9 @@ BLOCK = 1 << 20
 # Partial pair counts that a task adds up before it passes them on.
 FLUSH = 1 << 21
 
+# After a token: the next one of its side, the other side's tokens, or the next group.
+SIGNS = ",|;"
+
 RESULT = ("doc_id", "row", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
 ALIGNED = ", ".join(f"{name} {'string' if name == 'groups' else 'long'}" for name in RESULT)
 
@@ -66,17 +69,15 @@ class Vocabularies:
         self.a_bytes, self.b_bytes = self.a.token_bytes(), self.b.token_bytes()
         self.a_sizes = np.array([len(token) for token in self.a_bytes])
         self.b_sizes = np.array([len(token) for token in self.b_bytes])
+        #: Every id as text with each of the signs that can follow it.
+        self.written = [f"{i}{sign}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for sign in SIGNS]
 
     def tokens(self, text: str | None) -> tuple[bytes, bytes]:
-        """Ids (16-bit) of the text after a blank; none where either side's bytes do not join to it."""
+        """Ids (16-bit) of the text after a blank; none where B's bytes do not join to it."""
         if text:
             a, b = self.a.encode(" " + text), self.b.encode(text)
-            whole = (" " + text).encode()
-            joined = (
-                b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                for table, ids in ((self.a_bytes, a), (self.b_bytes, b))
-            )
-            if all(part == whole for part in joined):
+            # A has a token for every byte, so its tokens always join to the text.
+            if b"".join(map(self.b_bytes.__getitem__, np.frombuffer(b, "<u4").tolist())) == (" " + text).encode():
                 return narrow(a), narrow(b)
         return b"", b""
 
@@ -88,6 +89,7 @@ class Block:
         self.a, self.b = (np.frombuffer(b"".join(side), "<u2").astype(np.int64) for side in (a, b))
         self.n_a, self.n_b = (np.array([len(ids) // 2 for ids in side], dtype=np.int64) for side in (a, b))
         self.sizes = vocabularies.a_sizes[self.a], vocabularies.b_sizes[self.b]
+        self.written = vocabularies.written
         self.n_pairs = len(vocabularies.a_sizes) * len(vocabularies.b_sizes)
         a_at, b_at = links_of(*self.sizes)
         #: Per link: its document, its A id, and its id pair as one number.
@@ -113,10 +115,9 @@ class Block:
         side = np.concatenate((a_group * 2, b_group * 2 + 1))
         order = np.argsort(side, kind="stable")
         ids, side = ids[order], side[order]
-        # After a token comes a comma, a bar before the other side's tokens, or a semicolon before the next group.
         follows = np.zeros(len(ids), dtype=np.int64)
         follows[:-1] = np.where(side[1:] == side[:-1], 0, 1 + side[:-1] % 2)
-        texts = list(map(str.__add__, map(str, ids.tolist()), map(",|;".__getitem__, follows.tolist())))
+        texts = list(map(self.written.__getitem__, (len(SIGNS) * ids + follows).tolist()))
         ends = np.cumsum(self.n_a + self.n_b).tolist()
         found = ["".join(texts[a:b])[:-1] for a, b in zip([0, *ends], ends)]
         last = np.concatenate(([-1], a_group))[np.cumsum(self.n_a)]
@@ -152,7 +153,7 @@ def _pair_counts(tokens: DataFrame, folder: str) -> DataFrame:
     """pair and docs: in how many documents each id pair is linked, stored."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies, pairs, counts = Vocabularies(folder), [], []
+        vocabularies, pairs, counts = loaded(Vocabularies, folder), [], []
         for held in _blocks(batches):
             _, pair, _ = Block(vocabularies, held["a"], held["b"]).distinct()
             found, n = np.unique(pair, return_counts=True)
@@ -193,7 +194,7 @@ def align_tokenizers(
 
     @F.arrow_udf("struct<a:binary,b:binary>")
     def tokens_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabularies = Vocabularies(folder)
+        vocabularies = loaded(Vocabularies, folder)
         for batch in batches:
             found = [vocabularies.tokens(text.as_py()) for text in batch]
             sides = [pa.array([ids[side] for ids in found], pa.binary()) for side in (0, 1)]
@@ -202,7 +203,8 @@ def align_tokenizers(
     tokens = docs.select(F.col(id_col).alias("doc_id"), tokens_of(F.col(text_col)).alias("t"))
     tokens = stored(tokens.select("doc_id", F.monotonically_increasing_id().alias("row"), "t.*"), "both-tokens", "zstd")
     counts = _pair_counts(tokens, folder).withColumn("level", F.floor(F.log2("docs") * 16))
-    n_left, n_right = (len(sizes) for sizes in (Vocabularies(folder).a_sizes, Vocabularies(folder).b_sizes))
+    vocabularies = loaded(Vocabularies, folder)
+    n_left, n_right = len(vocabularies.a_sizes), len(vocabularies.b_sizes)
     # One row for each A id.
     best = counts.groupBy(F.expr(f"pair div {n_right}").alias("left")).agg(F.max("docs").alias("best"))
     found = best.toArrow()
@@ -223,14 +225,14 @@ def align_tokenizers(
         return np.where(own[at] == pairs, n[at], 0)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = Vocabularies(folder)
+        vocabularies = loaded(Vocabularies, folder)
         for held in _blocks(batches):
             doc, pair, times = Block(vocabularies, held["a"], held["b"]).distinct()
             left = docs_of(pair) == 0
             yield _batch(("row", "pair", "times"), (np.array(held["row"])[doc[left]], pair[left], times[left]))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = Vocabularies(folder)
+        vocabularies = loaded(Vocabularies, folder)
         for held in _blocks(batches):
             block = Block(vocabularies, held["a"], held["b"])
             n = docs_of(block.pair)
