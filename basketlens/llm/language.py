@@ -37,9 +37,9 @@ BLOCK = 50_000
 # Known n-grams whose frequencies are added up at a time.
 SUMMED = 200_000
 UNDETERMINED = "und"
-# Below this score no language stands out. With four languages, a text in none of them scores about
-# 0.25, an even share, and of 1,000 documents in one of them the lowest score was 0.47.
-LEAST_SCORE = 0.35
+# How far a score must lead an even share between the languages, as a part of what is left to 1. With four
+# languages the bound is 0.35; of 1,000 documents in one of them the lowest score was 0.47.
+LEAST_LEAD = 0.13
 WORD = re.compile(r"[^\W\d_]+")
 # N-grams of a word that are taken at a time, so a script without blanks needs no more memory.
 GRAM_BLOCK = 10_000
@@ -272,16 +272,17 @@ def identify_languages(docs: DataFrame, held_out: int = 2, folds: int = 4, id_co
     return guess.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
 
 
-def keep_known_languages(docs: DataFrame, least: float = LEAST_SCORE, held_out: int = 2, folds: int = 4) -> DataFrame:
+def keep_known_languages(docs: DataFrame, least_lead: float = LEAST_LEAD, held_out: int = 2, folds: int = 4) -> DataFrame:
     """``docs`` without texts in no recognisable language; all columns and other rows are kept.
 
-    A text is rejected if it has no letter or its score is below ``least``.
+    A text is rejected if it has no letter, or if no language leads by ``least_lead``.
     """
     model = train(docs.where(fold("doc_id", folds) != held_out))
+    even = 1 / max(len(model.languages), 1)
     name = free_name(docs.columns, "language")
     guess = F.col(name)
     return (
         docs.withColumn(name, predicted(docs.sparkSession, F.col("text"), model))
-        .where((guess["lang"] != UNDETERMINED) & (guess["score"] >= least))
+        .where((guess["lang"] != UNDETERMINED) & (guess["score"] >= even + least_lead * (1 - even)))
         .drop(name)
     )
