@@ -227,6 +227,15 @@ def start_daily_metrics(events: DataFrame, metrics_path: str, tz: str = "UTC") -
     return daily_metrics(events.sparkSession, metrics_path)
 
 
+def update_daily_metrics(history: DataFrame, changed: DataFrame, metrics_path: str, tz: str = "UTC") -> None:
+    """Store anew the figures of the dates ``changed.d``, and of the ones after them; ``history`` has its date in ``d``."""
+    touched = changed.select(F.explode(F.array("d", F.date_add("d", 1))).alias("active_date")).distinct()
+    # The day before a touched date tells who came back on it.
+    needed = touched.select(F.explode(F.array("active_date", F.date_sub("active_date", 1))).alias("d")).distinct()
+    figures = retention.daily_figures(null_safe_join(history, needed, ["d"], "left_semi"), tz)
+    _store_daily_metrics(null_safe_join(figures, touched, ["active_date"], "left_semi"), metrics_path)
+
+
 def refresh_daily_metrics(
     spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str, metrics_path: str, tz: str = "UTC"
 ) -> DataFrame:
@@ -239,12 +248,7 @@ def refresh_daily_metrics(
     added = ingest_behavior_file(spark, csv_path, table_path, quarantine_path)
     day = local_date(F.col("timestamp"), tz)
     changed = added.select(day.alias("d")).distinct()
-    touched = changed.select(F.explode(F.array("d", F.date_add("d", 1))).alias("active_date")).distinct()
-    # The day before a touched date tells who came back on it.
-    needed = touched.select(F.explode(F.array("active_date", F.date_sub("active_date", 1))).alias("d")).distinct()
-    history = event_table(spark, table_path).withColumn("d", day)
-    figures = retention.daily_figures(null_safe_join(history, needed, ["d"], "left_semi"), tz)
-    _store_daily_metrics(null_safe_join(figures, touched, ["active_date"], "left_semi"), metrics_path)
+    update_daily_metrics(event_table(spark, table_path).withColumn("d", day), changed, metrics_path, tz)
     return daily_metrics(spark, metrics_path)
 
 

@@ -30,7 +30,7 @@ from basketlens.operators import (
     sketches,
     videos,
 )
-from basketlens.plans import jobs, summary, views
+from basketlens.plans import crawlers, erasure, jobs, summary, views
 from basketlens.plans.storage import job_dir
 from basketlens.sources.access_log import parse_access_log
 from basketlens.sources.reports import read_report, write_report
@@ -250,6 +250,17 @@ def run_behavior_report_run_multipart(spark, sf_dir):
     )
 
 
+def run_crawler_free_report_run(spark, sf_dir):
+    return crawlers.crawler_free_report_run(events_of(spark, sf_dir), job_dir(spark, "crawler_free_reports"))
+
+
+def run_erase_accounts(spark, sf_dir):
+    work = job_dir(spark, "erased_accounts")
+    history, metrics = posixpath.join(work, "history"), posixpath.join(work, "metrics")
+    erasure.store_event_history(events_of(spark, sf_dir), history, metrics)
+    return erasure.erase_accounts(spark, history, metrics, posixpath.join(work, "erasure"))
+
+
 def run_write_report_csv(spark, sf_dir):
     report = activity.action_counts(events_of(spark, sf_dir))
     path = posixpath.join(job_dir(spark, "action_count_report"), "sql_basic_action_count")
