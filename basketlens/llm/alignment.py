@@ -70,12 +70,14 @@ class Vocabularies:
         self.a_sizes = np.array([len(token) for token in self.a_bytes])
         self.b_sizes = np.array([len(token) for token in self.b_bytes])
         #: Every id as text with each of the signs that can follow it.
-        self.written = [f"{i}{sign}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for sign in SIGNS]
+        ids = range(max(len(self.a_bytes), len(self.b_bytes)))
+        self.written = np.array([f"{i}{sign}" for i in ids for sign in SIGNS], dtype="S")
 
     def tokens(self, text: str | None) -> tuple[bytes, bytes]:
         """Ids (16-bit) of the text after a blank; none where B's bytes do not join to it."""
         if text:
-            a, b = self.a.encode(" " + text), self.b.encode(text)
+            # A is quick enough on whole texts that keeping a large corpus's many rare words would cost more.
+            a, b = self.a.encode_whole(" " + text), self.b.encode(text)
             # A has a token for every byte, so its tokens always join to the text.
             if b"".join(map(self.b_bytes.__getitem__, np.frombuffer(b, "<u4").tolist())) == (" " + text).encode():
                 return narrow(a), narrow(b)
@@ -117,9 +119,12 @@ class Block:
         ids, side = ids[order], side[order]
         follows = np.zeros(len(ids), dtype=np.int64)
         follows[:-1] = np.where(side[1:] == side[:-1], 0, 1 + side[:-1] % 2)
-        texts = list(map(self.written.__getitem__, (len(SIGNS) * ids + follows).tolist()))
-        ends = np.cumsum(self.n_a + self.n_b).tolist()
-        found = ["".join(texts[a:b])[:-1] for a, b in zip([0, *ends], ends)]
+        written = self.written[len(SIGNS) * ids + follows]
+        sizes = np.concatenate(([0], np.cumsum(np.strings.str_len(written))))
+        ends = sizes[np.cumsum(self.n_a + self.n_b)].tolist()
+        # Numpy fills short entries with zero bytes.
+        text = written.tobytes().translate(None, b"\0").decode()
+        found = [text[a : max(a, b - 1)] for a, b in zip([0, *ends], ends)]
         last = np.concatenate(([-1], a_group))[np.cumsum(self.n_a)]
         return found, np.diff(np.concatenate(([-1], last)))
 

@@ -119,7 +119,7 @@ class ByteEncoder(WordMemory):
             slow = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
             slow.encode_special_tokens = not self.special
             return packed(slow.encode(text, add_special_tokens=False).ids)
-        return packed(self.encoding.encode(text, allowed_special="all"))
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if self.WIDE_SPACE.search(text) or (self.special and any(token in text for token in self.SPECIAL)):
@@ -146,8 +146,13 @@ class PieceEncoder(WordMemory):
         super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
         self.blank = self.model.piece_to_id(self.BLANK)
+        self.starts = np.array([piece.startswith(b" ") for piece in self.token_bytes()])
 
     def encode_new(self, words: list[str]) -> Iterable[bytes]:
+        joined = " ".join(words)
+        if all(words) and joined.count(" ") == len(words) - 1 and self.BLANK not in joined:
+            # In one call for all words: only a word's first piece starts with a blank.
+            return cut_up(self.model.encode(joined), self.starts)
         # The model gives an empty text no piece, but here a blank stands before it.
         return (packed(ids or [self.blank]) for ids in self.model.encode(words, num_threads=1))
 
