@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.functions.schema import EVENT_SCHEMA
 from basketlens.operators import baskets, graph, models, sketches
 from basketlens.sources.access_log import parse_access_log
 from basketlens.sources.tables import read_events, read_lines, table_path
@@ -154,3 +155,11 @@ def test_recommendations_beat_chance_on_held_out_pairs(events):
     items = train.select("item_id").distinct().count()
     # Ten random items per user would find a held-out pair with probability about 10 / items.
     assert hit_rate > 5 * 10 / items
+
+
+def test_one_far_off_date_does_not_move_the_final_week(spark):
+    day = 86400
+    rows = [(f"u{i % 50}", f"i{i}", "click", i % 20 * day, "c") for i in range(2000)]
+    rows += [("u1", "i1", "buy", 19 * day, "c"), ("u2", "i2", "click", 4_000_000_000, "c")]
+    found = models.propensity_frame(spark.createDataFrame(rows, EVENT_SCHEMA)).where("label = 1").collect()
+    assert [r.user_id for r in found] == ["u1"]
