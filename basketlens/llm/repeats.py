@@ -18,6 +18,9 @@ texts that can hold a repeat are compared:
    merging these (see ``bwt``) gives every repeated window.
 4. A name with very many different pieces is not merged in one group; its windows
    are named by their own hash and matched one by one.
+
+Names that are frequent in a sample of the texts are spread over all tasks by the
+pieces' content. The sample decides only where rows go, never what is found.
 """
 
 from __future__ import annotations
@@ -45,6 +48,10 @@ MOST_PIECES = 10_000
 # Pieces in a group, and bytes in a shard, on average.
 GROUP_PIECES = 20_000
 SHARD_BYTES = 1 << 20
+# Documents in the sample that frequent names are found in, about, and the number of different
+# pieces there from which a name counts as frequent.
+SAMPLE_ROWS = 10_000
+FREQUENT = 20
 
 _PLACE = np.uint64((1 << 24) - 1)
 _ODD = 0x9E3779B97F4A7C15
@@ -162,16 +169,43 @@ def _merged_group(group: pa.Table) -> pa.Table:
     )
 
 
-def _first_copies(named: DataFrame) -> DataFrame:
-    """``named`` with each piece's number among its equals, earliest first, and the different pieces of its name."""
-    equal = Window.partitionBy("name", "digest").orderBy(F.asc_nulls_last("id"), "row", "start")
+def _frequent_names(own: DataFrame, kind: StructType) -> DataFrame:
+    """Names with many different pieces in a sample of ``own``; the sample's size bounds their number."""
+    share = max(1, own.count() // SAMPLE_ROWS)
+    sample = own.where(F.pmod(F.xxhash64("row"), F.lit(share)) == 0).select("row", "id", "text").mapInArrow(_named, kind)
+    different = sample.where("NOT again").groupBy("name", "digest").agg(F.lit(1).alias("one"))
+    return different.groupBy("name").agg(F.count("one").alias("n")).where(F.col("n") >= FREQUENT).select("name")
+
+
+def _first_copies(named: DataFrame, frequent: DataFrame | None = None) -> DataFrame:
+    """``named`` with each piece's number among its equals, earliest first, and the different pieces of its name.
+
+    Pieces with one of the ``frequent`` names are spread by their digest, so ``texts``
+    is NULL for them: no task sees all of these. Each such name has several pieces.
+    """
+    spread = F.lit(0).cast("long")
+    if frequent is not None:
+        named = named.join(F.broadcast(frequent.withColumn("frequent", F.lit(True))), "name", "left")
+        spread = F.when(F.col("frequent"), F.col("digest")).otherwise(spread)
+    named = named.withColumn("spread", spread)
+    equal = Window.partitionBy("name", "spread", "digest").orderBy(F.asc_nulls_last("id"), "row", "start")
+    texts = F.sum(F.when(F.col("copy") == 1, 1).otherwise(0)).over(Window.partitionBy("name", "spread"))
+    if frequent is not None:
+        texts = F.when(F.col("frequent").isNull(), texts)
     return (
-        named.repartition("name")
+        named.repartition("name", "spread")
         .withColumn("copy", F.row_number().over(equal))
-        .withColumn("texts", F.sum(F.when(F.col("copy") == 1, 1).otherwise(0)).over(Window.partitionBy("name")))
+        .withColumn("texts", texts)
+        .drop("spread", "frequent")
     )
 
 
+def _with_texts(different: DataFrame) -> DataFrame:
+    """``different`` with the number of pieces filled in for frequent names, counted before the shuffle."""
+    counts = different.where("texts IS NULL").groupBy("name").agg(F.count(F.lit(1)).alias("counted"))
+    return different.join(F.broadcast(counts), "name", "left").withColumn("texts", F.coalesce("texts", "counted")).drop("counted")
+
+
 def _fetched(own: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of the pieces in ``wanted``."""
 
@@ -212,11 +246,12 @@ def repeated_windows(own: DataFrame, most_pieces: int = MOST_PIECES) -> DataFram
         [StructField("row", LongType()), own.schema["id"], StructField("start", LongType()), StructField("windows", IntegerType())]
         + [StructField("name", LongType()), StructField("digest", LongType()), StructField("again", BooleanType())]
     )
-    named = _first_copies(own.select("row", "id", "text").mapInArrow(_named, kind))
-    named = stored(named.where("again OR copy > 1 OR texts > 1").drop("digest"), "repeated-pieces")
+    frequent = stored(_frequent_names(own, kind), "frequent-names")
+    named = _first_copies(own.select("row", "id", "text").mapInArrow(_named, kind), frequent)
+    named = stored(named.where("again OR copy > 1 OR texts > 1 OR texts IS NULL").drop("digest"), "repeated-pieces")
     run = ["row", "start", "windows"]
     copies = named.where("again OR copy > 1").select(run)
-    different = named.where("copy = 1 AND NOT again")
+    different = _with_texts(named.where("copy = 1 AND NOT again"))
     some = different.where(F.col("texts") <= most_pieces)
     groups = max(1, some.count() // GROUP_PIECES)
     merged = (

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from basketlens.llm import repeats as repeats_module
 from basketlens.llm.bwt import repeats, transform
 from basketlens.llm.repeats import remove_repeats
 
@@ -53,6 +54,18 @@ def test_matches_search_for_every_window(spark, most_pieces):
     assert sorted((tuple(r)[:5] for r in found), key=key) == plain(rows)
 
 
+# From one piece on, every name counts as frequent; with a sample of few rows, only some do.
+@pytest.mark.parametrize("frequent, sample_rows", [(1, 10_000), (2, 10_000), (3, 40)])
+def test_spreading_frequent_names_changes_nothing(spark, monkeypatch, frequent, sample_rows):
+    monkeypatch.setattr(repeats_module, "FREQUENT", frequent)
+    monkeypatch.setattr(repeats_module, "SAMPLE_ROWS", sample_rows)
+    rows = documents()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = remove_repeats(docs, most_pieces=50).collect()
+    key = lambda r: (r[0] is None, r[0] or 0)
+    assert sorted((tuple(r)[:5] for r in found), key=key) == plain(rows)
+
+
 def test_rows_keep_their_numbers_when_the_scan_is_split_anew(spark, scratch_dir):
     rows = documents()
     path = f"{scratch_dir}/documents"
