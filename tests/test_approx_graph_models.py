@@ -147,7 +147,9 @@ def test_dense_ids_are_stable_and_gapless(spark):
 
 def test_recommendations_beat_chance_on_held_out_pairs(events):
     ratings = models.implicit_ratings(events)
-    train, held_out = ratings.randomSplit([0.8, 0.2], seed=5)
+    # Split by the pairs themselves: a random split may fall differently each time it is computed.
+    part = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(5))
+    train, held_out = ratings.where(part != 0), ratings.where(part == 0)
     seen = train.select("user_id").distinct()
     held_out = held_out.join(seen, "user_id").join(train.select("item_id").distinct(), "item_id")
     recs = models.recommend_from_ratings(train, n=10)
@@ -157,6 +159,19 @@ def test_recommendations_beat_chance_on_held_out_pairs(events):
     assert hit_rate > 5 * 10 / items
 
 
+def test_only_own_similar_and_popular_items_are_scored(spark):
+    ratings = spark.createDataFrame(
+        [("u1", "a", 1.0), ("u2", "a", 1.0), ("u2", "b", 1.0), ("u3", "b", 1.0), ("u3", "c", 1.0), ("u4", "d", 1.0)],
+        "user_id string, item_id string, rating double",
+    )
+    similar = spark.createDataFrame([("a", "b"), ("a", "c"), ("d", "c")], "item_id string, similar_item string")
+    found = models.recommendation_candidates(ratings, similar, n=1).collect()
+    # "a" and "b" have two users each, and the smaller one counts as the most popular.
+    wanted = {"u1": "abc", "u2": "abc", "u3": "abc", "u4": "acd"}
+    assert sorted(map(tuple, found)) == [(u, i) for u, items in wanted.items() for i in items]
+    assert models.recommendation_candidates(ratings.limit(0), similar, n=1).count() == 0
+
+
 def test_one_far_off_date_does_not_move_the_final_week(spark):
     day = 86400
     rows = [(f"u{i % 50}", f"i{i}", "click", i % 20 * day, "c") for i in range(2000)]
