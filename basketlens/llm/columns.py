@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.plans.storage import job_dir
+from basketlens.plans.storage import stored
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -25,18 +25,6 @@ def free_name(columns: Iterable[str], wanted: str) -> str:
     return wanted
 
 
-def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
-
-    Later steps then start from files that any executor can read, so a lost
-    executor costs no recomputation of what came before. Whole texts take less
-    disk with ``zstd``; by default the session's codec is used.
-    """
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` stored with a number for each row, and the name of that column."""
     name = free_name(docs.columns, "row")
