@@ -91,6 +91,17 @@ def test_dedup_across_restart(spark, events, scratch_dir):
     assert bag(got) == bag(events.distinct())
 
 
+def test_repeats_are_found_without_state(spark, scratch_dir):
+    source, work = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "work")
+    # Invented rows: two days, a time in milliseconds and no time at all.
+    rows = [("u", "i", "buy", t, None) for t in (100_000, 200_000, 1_750_000_000_000, None)]
+    for wave in (rows[:1] * 2, rows, rows[1:]):
+        spark.createDataFrame(wave, EVENT_SCHEMA).write.mode("append").parquet(source)
+        got = jobs.streaming_dedup_events(spark, source, work)
+    assert bag(got) == Counter(rows)
+    assert not os.path.exists(os.path.join(work, "checkpoints", "distinct_events", "state"))
+
+
 def test_daily_users_and_windows(spark, events, scratch_dir):
     users = run_in_two_waves(spark, events, jobs.streaming_daily_active_users, os.path.join(scratch_dir, "u"))
     want = (
