@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.joins import null_safe_join
 from basketlens.functions.sqltext import utc_date_sql
 from basketlens.functions.timecols import local_date
 from basketlens.operators.retention import daily_active_users
@@ -56,16 +59,36 @@ def activity_cube(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Events and distinct users by date, category and action, with all subtotals.
 
     ``by_date``, ``by_category`` and ``by_action`` tell a NULL value from a subtotal.
-    Events are first counted by user, so the eight groupings repeat these counts and not the events.
+    Events are counted without their users, and users by what each of them did: a user's
+    distinct dates, categories and actions meet once, and give each subtotal one user.
     """
     chosen = {"by_date": "active_date", "by_category": "category", "by_action": "action"}
-    day = local_date(F.col("timestamp"), tz).alias("active_date")
-    counts = events.groupBy(day, "category", "action", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.cube(*chosen.values()).agg(
-        *[(F.grouping(column) == 0).alias(name) for name, column in chosen.items()],
-        F.sum("n").alias("event_count"),
-        F.count_distinct("user_id").alias("user_count"),
-    ).select(*chosen, *chosen.values(), "event_count", "user_count")
+    columns = list(chosen.values())
+    rows = events.select(local_date(F.col("timestamp"), tz).alias("active_date"), "category", "action", "user_id")
+    flags = [(F.grouping(column) == 0).alias(name) for name, column in chosen.items()]
+    totals = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).cube(*columns).agg(*flags, F.sum("n").alias("event_count"))
+    # The distinct rows of a user are as many as dates, categories and actions allow, however busy the user is.
+    seen = rows.where(F.col("user_id").isNotNull()).distinct().groupBy("user_id").agg(
+        F.collect_list(F.struct(*columns)).alias("seen")
+    )
+
+    def subtotals(choice: tuple[bool, ...]) -> Column:
+        """The user's distinct rows with only the chosen columns filled."""
+        return F.array_distinct(
+            F.transform(
+                "seen",
+                lambda row: F.struct(
+                    *[F.lit(on).alias(name) for on, name in zip(choice, chosen, strict=True)],
+                    *[(row[c] if on else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for on, c in zip(choice, columns, strict=True)],
+                ),
+            )
+        )
+
+    each = F.flatten(F.array(*[subtotals(choice) for choice in product((True, False), repeat=3)]))
+    keys = [*chosen, *columns]
+    users = seen.select(F.inline(each)).groupBy(*keys).agg(F.count(F.lit(1)).alias("user_count"))
+    found = null_safe_join(totals, users, keys, "left")
+    return found.select(*keys, "event_count", F.coalesce("user_count", F.lit(0).cast("long")).alias("user_count"))
 
 
 ACTIVITY_CUBE_SQL = f"""
