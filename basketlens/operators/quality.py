@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.joins import together
 from basketlens.functions.schema import EVENT_COLUMNS, STEPS
 from basketlens.functions.timecols import usable
 
@@ -40,9 +41,14 @@ FROM user_behavior
 
 
 def duplicate_behavior_events(events: DataFrame) -> DataFrame:
-    """Each full-row value occurring more than once, with its number of copies (NULL = NULL)."""
+    """Each full-row value occurring more than once, with its number of copies (NULL = NULL).
+
+    Most rows occur once, so counting them before they are moved would only fill the memory
+    of the tasks that read them. They are moved first.
+    """
     return (
-        events.groupBy(*EVENT_COLUMNS)
+        together(events, *EVENT_COLUMNS)
+        .groupBy(*EVENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

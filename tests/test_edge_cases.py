@@ -14,8 +14,9 @@ import datetime as dt
 
 import pytest
 
+from basketlens.functions import joins
 from basketlens.functions.schema import EVENT_SCHEMA
-from basketlens.operators import activity, funnel, purchases, retention
+from basketlens.operators import activity, funnel, purchases, quality, retention
 
 ROWS = [
     ("u1", "i1", "click", 1698796800, "图书"),
@@ -169,3 +170,11 @@ def test_large_copy_group_keeps_every_row(spark):
     path = funnel.behavior_path(copies.unionByName(extra))
     orders = sorted(r.action_order for r in path.select("action_order").collect())
     assert orders == list(range(1, 200_002))
+
+
+def test_repeated_rows_are_counted_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    given = [(f"u{i}", "i1", "click", i, None) for i in range(200)] + [(None,) * 5] * 3 + [("u7", "i1", "click", 7, None)]
+    found = quality.duplicate_behavior_events(spark.createDataFrame(given, EVENT_SCHEMA))
+    assert found.rdd.getNumPartitions() == 21
+    assert set(map(tuple, found.collect())) == {(None,) * 5 + (3,), ("u7", "i1", "click", 7, None, 2)}
