@@ -49,6 +49,23 @@ def test_erased_accounts_leave_rows_and_figures_of_the_others(spark, scratch_dir
         assert not files.where("contains(cast(content as string), 'gone')").count()
 
 
+def test_a_date_stored_in_many_files_is_put_in_place_together(spark, scratch_dir, monkeypatch):
+    history, metrics, work = (posixpath.join(scratch_dir, name) for name in ("history", "metrics", "work"))
+    # Accounts made up for the test, all active on one date.
+    rows = [(f"user {i}", "i1", "click", i, None) for i in range(40)]
+    erasure.store_event_history(spark.createDataFrame(rows, EVENT_SCHEMA), history, metrics)
+    with monkeypatch.context() as patch:
+        patch.setattr(erasure, "_put_in_place", lambda *_: None)
+        erasure.erase_accounts(spark, history, metrics, work, ["user 7"])
+    kept = posixpath.join(work, "kept")
+    left = spark.createDataFrame([r for r in rows if r[0] != "user 7"], EVENT_SCHEMA).repartition(8)
+    left.write.mode("overwrite").parquet(posixpath.join(kept, "active_date=1970-01-01"))
+    erasure.erase_accounts(spark, history, metrics, work, [])
+    stored = erasure.event_history(spark, history)
+    assert len(stored.inputFiles()) == 1
+    assert sorted(r.user_id for r in stored.collect()) == sorted(r[0] for r in rows if r[0] != "user 7")
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_reports_without_crawlers_beside_raw_figures(spark, scratch_dir, name):
     con = duck(data_dir(name))
