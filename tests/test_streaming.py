@@ -164,3 +164,21 @@ def test_late_purchase_withdraws_a_reminder(spark, scratch_dir):
         spark.createDataFrame(rows, EVENT_SCHEMA).write.mode("append").parquet(source)
         left.append(sorted(r.item_id for r in jobs.streaming_cart_reminders(spark, source, work).collect()))
     assert left == [["i", "j"], ["j"]]
+
+
+def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, events, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    stage(events, source, 0, 1000, 2)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    for name, chosen, want in (("disk", None, "RocksDB"), ("memory", in_memory, "HDFSBacked")):
+        if chosen:
+            spark.conf.set(setting, chosen)
+        try:
+            work = os.path.join(scratch_dir, name)
+            jobs.streaming_action_counts(spark, source, work)
+            assert spark.conf.get(setting, None) == chosen
+        finally:
+            spark.conf.unset(setting)
+        with open(os.path.join(work, "checkpoints", "action_counts", "offsets", "0")) as offsets:
+            assert f"{want}StateStoreProvider" in offsets.read()
