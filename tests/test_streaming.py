@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.functions import joins
 from basketlens.functions.schema import EVENT_SCHEMA
 from basketlens.operators import activity, sessions
 from basketlens.sources.access_log import parse_access_log
@@ -182,3 +183,12 @@ def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, events,
             spark.conf.unset(setting)
         with open(os.path.join(work, "checkpoints", "action_counts", "offsets", "0")) as offsets:
             assert f"{want}StateStoreProvider" in offsets.read()
+
+
+def test_sessions_are_put_together_in_more_tasks_for_more_rows(spark, events, scratch_dir, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    source = os.path.join(scratch_dir, "in")
+    stage(events, source, 0, 1000, 2)
+    got = jobs.streaming_user_sessions(spark, source, os.path.join(scratch_dir, "work"))
+    assert got.rdd.getNumPartitions() > 10
+    assert bag(got) == bag(sessions.user_sessions(spark.read.parquet(source)))
