@@ -192,3 +192,14 @@ def test_sessions_are_put_together_in_more_tasks_for_more_rows(spark, events, sc
     got = jobs.streaming_user_sessions(spark, source, os.path.join(scratch_dir, "work"))
     assert got.rdd.getNumPartitions() > 10
     assert bag(got) == bag(sessions.user_sessions(spark.read.parquet(source)))
+
+
+def test_reminders_are_put_together_in_more_tasks_for_more_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    source = os.path.join(scratch_dir, "in")
+    # Carts made up for the test, each left by another user.
+    carts = [(f"user {i}", "i", "cart", i, "c") for i in range(100)]
+    spark.createDataFrame(carts, EVENT_SCHEMA).write.parquet(source)
+    found = jobs.streaming_cart_reminders(spark, source, os.path.join(scratch_dir, "work"))
+    assert found.rdd.getNumPartitions() == 11
+    assert bag(found) == Counter((user, item, time) for user, item, _, time, _ in carts)
