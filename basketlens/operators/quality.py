@@ -87,8 +87,14 @@ def item_categories(repaired: DataFrame) -> DataFrame:
     return counts.groupBy("item_id").agg(F.min(F.struct(-F.col("n"), "category")).alias("c")).select("item_id", "c.category")
 
 
-def clean_events(repaired: DataFrame, steps=STEPS) -> DataFrame:
-    """The valid ones of ``repaired_events``, each once, with one category per item."""
+def clean_events(repaired: DataFrame, steps=STEPS, categories: DataFrame | None = None) -> DataFrame:
+    """The valid ones of ``repaired_events``, each once, with one category per item.
+
+    Give ``categories`` if these should come from more events than the ones to clean;
+    by default they are the ``item_categories`` of ``repaired``.
+    """
+    if categories is None:
+        categories = item_categories(repaired)
     valid = (
         repaired.select(
             "user_id",
@@ -99,7 +105,7 @@ def clean_events(repaired: DataFrame, steps=STEPS) -> DataFrame:
         .where(reject_reason(steps).isNull())
         .distinct()
     )
-    return valid.join(item_categories(repaired), "item_id", "left").select(*EVENT_COLUMNS)
+    return valid.join(categories, "item_id", "left").select(*EVENT_COLUMNS)
 
 
 CLEAN_EVENTS_SQL = """

@@ -6,6 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 from conftest import data_dir, duck, rows_of_duck
+from pyspark.sql import functions as F
 
 from basketlens.functions.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from basketlens.operators import activity, quality, retention, shopping
@@ -98,6 +99,33 @@ def test_reports_without_crawlers_beside_raw_figures(spark, scratch_dir, name):
     assert {r.section for r in found} == {*compared, "hourly_activity", "funnel_conversion"}
 
 
+def test_crawlers_are_sought_among_crowded_users_only(spark, scratch_dir):
+    # Accounts made up for the test: ten events around the turn of a ten-second step, before
+    # and after 1970, nine such events, and ten events over thirteen seconds.
+    seconds = {
+        "fast": [5, 6, 7, 8, 9, 10, 11, 12, 13, 14], "early": [-15, -14, -13, -12, -11, -10, -9, -8, -7, -6],
+        "nine": [5, 6, 7, 8, 9, 10, 11, 12, 13], "slow": [8, 9, 9, 9, 10, 12, 14, 16, 18, 20], "rare": [1, 90],
+    }
+    rows = [(user, f"i{n}", "click", t, "c") for user, times in seconds.items() for n, t in enumerate(times)]
+    events = spark.createDataFrame([*rows, (None, "i1", "click", 5, "c"), ("rare", "i1", "buy", None, None)], EVENT_SCHEMA)
+    hashes = spark.createDataFrame([(u,) for u in seconds], "u string").select("u", F.xxhash64("u").alias("user_hash"))
+    crowded = {r.u for r in hashes.join(shopping.crowded_users(events), "user_hash").collect()}
+    assert {"fast", "early"} <= crowded and "rare" not in crowded
+    crawlers.crawler_free_report_run(events, scratch_dir)
+    found = spark.read.parquet(posixpath.join(scratch_dir, "crawlers"))
+    assert sorted(map(tuple, found.collect())) == [("early", 10, -15, 10), ("fast", 10, 5, 10)]
+    left = spark.read.parquet(posixpath.join(scratch_dir, "clean_events"))
+    assert {r.user_id for r in left.collect()} == {"nine", "slow", "rare"}
+
+
+def test_categories_also_count_the_events_of_crawlers(spark, scratch_dir):
+    # A crawler made up for the test gives the item another category than the one shopper does.
+    rows = [("bot", "i1", "click", t, "shoes") for t in range(10)] + [("ann", "i1?from=ad", "click", 50, "hats")] * 2
+    crawlers.crawler_free_report_run(spark.createDataFrame(rows, EVENT_SCHEMA), scratch_dir)
+    left = spark.read.parquet(posixpath.join(scratch_dir, "clean_events"))
+    assert [tuple(r) for r in left.collect()] == [("ann", "i1", "click", 50, "shoes")]
+
+
 def test_reports_without_events(spark, scratch_dir):
     found = crawlers.crawler_free_report_run(spark.createDataFrame([], EVENT_SCHEMA), scratch_dir)
     assert {r.section for r in found.collect()} <= {"purchase_conversion", "funnel_conversion"}
